@@ -92,9 +92,12 @@ class JourneyInputs:
         return self.pairs(conv)
 
 
-def journey_rows(enriched: DataFrame) -> DataFrame:
-    """Shape enriched pairs as the scorer's journey rows (column order fixed)."""
-    return enriched.select(
+def journey_rows(enriched: DataFrame, keep_instant: bool = False) -> DataFrame:
+    """Shape enriched pairs as the scorer's journey rows (column order fixed).
+
+    ``keep_instant`` appends the session instant ``event_ts`` (for ordering).
+    """
+    out = enriched.select(
         F.col("conv_id").alias("conversion_id"),
         "session_id",
         F.concat(F.col("event_date"), F.lit(" "), F.col("event_time")).alias("timestamp"),
@@ -103,7 +106,9 @@ def journey_rows(enriched: DataFrame) -> DataFrame:
         F.col("closer_engagement").cast("long"),
         (F.col("session_id") == F.col("flagged_session_id")).cast("long").alias("conversion"),
         F.col("impression_interaction").cast("long"),
-    ).select(*JOURNEY_COLUMNS)
+        "event_ts",
+    )
+    return out.select(*JOURNEY_COLUMNS, *(["event_ts"] if keep_instant else []))
 
 
 def build_customer_journeys(sessions: DataFrame, conversions: DataFrame, start=None, end=None,
