@@ -19,7 +19,7 @@ def current(spark, sf01):
 
 
 def test_salted_join_equals_plain_join(spark, current):
-    forced = skew.SkewPolicy(rows_per_salt=50, max_salts=16)
+    forced = skew.SkewPolicy(rows_per_salt=50, max_salts=16, min_key_rows=0)
     hot = skew.find_hot_keys(current.sessions.where(F.col("event_ts").isNotNull()), "user_id", forced)
     assert "00000000-0000-0000-0000-000000000000" in hot.salts and len(hot.salts) > 1
     plain = build_customer_journeys(current.sessions, current.conversions, policy=skew.SkewPolicy(enabled=False))
@@ -31,8 +31,12 @@ def test_salted_join_equals_plain_join(spark, current):
     assert total == pytest.approx(inputs.summary(False).count())
 
 
+def test_small_inputs_skip_detection(spark, current):
+    assert skew.find_hot_keys(current.sessions, "user_id", skew.SkewPolicy(min_key_rows=10**9)).salts == {}
+
+
 def test_hot_key_table_is_bounded(spark, current):
-    hot = skew.find_hot_keys(current.sessions, "user_id", skew.SkewPolicy(max_hot_keys=3, rows_per_salt=1))
+    hot = skew.find_hot_keys(current.sessions, "user_id", skew.SkewPolicy(max_hot_keys=3, rows_per_salt=1, min_key_rows=0))
     assert len(hot.salts) <= 3
 
 

@@ -23,7 +23,15 @@ def _context(spark: SparkSession, tables_dir: str):
 
 
 def _journeys(spark: SparkSession, tables_dir: str):
-    raw, cur = _context(spark, tables_dir)
+    """Current tables written once to a fresh run folder, and the journey inputs over them.
+
+    Journey jobs read the current sessions and orders several times (hot
+    visitor detection, per-journey facts, journey rows); writing them once
+    replaces three de-duplication shuffles by one and cuts the lineage.
+    """
+    apply_job_conf(spark)
+    raw = RawTables.read(spark, tables_dir)
+    cur = CurrentTables.staged(spark, raw, new_workspace(spark, "current"))
     return raw, cur, JourneyInputs.prepare(cur.sessions, cur.conversions)
 
 

@@ -38,11 +38,15 @@ class SkewPolicy:
     from the data as total rows / shuffle partitions (a key is hot when it
     alone would fill more than an average partition).  ``max_salts`` caps the
     copies of the small side (``None``: twice the shuffle partitions).
+    ``min_key_rows``: a key with fewer rows is never split, since one task
+    handles it easily; when the whole input is that small, detection is
+    skipped after a row count.
     """
 
     max_hot_keys: int = 1000
     rows_per_salt: int | None = None
     max_salts: int | None = None
+    min_key_rows: int = 100_000
     enabled: bool = True
 
 
@@ -62,6 +66,8 @@ def find_hot_keys(df: DataFrame, key: str, policy: SkewPolicy | None = None) ->
     if not policy.enabled:
         return HotKeys(key)
     spark = df.sparkSession
+    if policy.min_key_rows > 0 and df.count() <= policy.min_key_rows:
+        return HotKeys(key)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     heaviest = counts.orderBy(F.col("n").desc(), F.col(key)).limit(policy.max_hot_keys)
@@ -69,7 +75,7 @@ def find_hot_keys(df: DataFrame, key: str, policy: SkewPolicy | None = None) ->
     rows = heaviest.withColumn("_total", F.lit(False)).unionByName(
         total.withColumn("_total", F.lit(True))).collect()
     grand = next((r["n"] for r in rows if r["_total"]), 0) or 0
-    per_salt = policy.rows_per_salt or max(1, math.ceil(grand / max(1, partitions)))
+    per_salt = max(policy.rows_per_salt or math.ceil(grand / max(1, partitions)), policy.min_key_rows, 1)
     max_salts = policy.max_salts or 2 * partitions
     salts = {}
     for r in rows:

@@ -9,8 +9,6 @@ restarted run resumes instead of starting over.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from touchcredit.sources.current import current_conversions, current_costs, current_sessions
@@ -26,11 +24,30 @@ def stage(spark: SparkSession, root: str, name: str, build) -> DataFrame:
     return table.read()
 
 
-@dataclass
 class CurrentTables:
-    sessions: DataFrame
-    conversions: DataFrame
-    costs: DataFrame
+    """Current sessions, orders and costs; each either lazy or staged on first use."""
+
+    def __init__(self, sessions, conversions, costs):
+        # Each argument is a DataFrame or a zero-argument function returning one.
+        self._parts = {"sessions": sessions, "conversions": conversions, "costs": costs}
+
+    def _get(self, name: str) -> DataFrame:
+        part = self._parts[name]
+        if callable(part):
+            part = self._parts[name] = part()
+        return part
+
+    @property
+    def sessions(self) -> DataFrame:
+        return self._get("sessions")
+
+    @property
+    def conversions(self) -> DataFrame:
+        return self._get("conversions")
+
+    @property
+    def costs(self) -> DataFrame:
+        return self._get("costs")
 
     @classmethod
     def lazy(cls, raw: RawTables, as_of=None) -> "CurrentTables":
@@ -40,7 +57,7 @@ class CurrentTables:
 
     @classmethod
     def staged(cls, spark: SparkSession, raw: RawTables, root: str, as_of=None) -> "CurrentTables":
-        lazy = cls.lazy(raw, as_of)
-        return cls(stage(spark, root, "current_sessions", lambda: lazy.sessions),
-                   stage(spark, root, "current_conversions", lambda: lazy.conversions),
-                   stage(spark, root, "current_costs", lambda: lazy.costs))
+        """Each table is written to ``root`` the first time a step reads it, then read back."""
+        return cls(lambda: stage(spark, root, "current_sessions", lambda: current_sessions(raw.session_sources, as_of)),
+                   lambda: stage(spark, root, "current_conversions", lambda: current_conversions(raw.conversions, as_of)),
+                   lambda: stage(spark, root, "current_costs", lambda: current_costs(raw.session_costs, as_of)))
