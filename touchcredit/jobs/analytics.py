@@ -205,3 +205,21 @@ def attribution_diff(spark: SparkSession, tables_dir: str, start=None, end=None)
     raw, cur = _context(spark, tables_dir)
     new = equal_credit(JourneyInputs.prepare(cur.sessions, cur.conversions, start, end))
     return _diff(raw.attribution, new)
+
+
+def report_change_by_run(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """Per channel and day: the report from the stored credit and after an equal-split run.
+
+    Lets a reviewer see what a run over ``[start, end)`` would change in the
+    published report before it replaces it; nothing is written.
+    """
+    from touchcredit.operators.credit import as_stored, replace_attribution
+    from touchcredit.operators.journeys import equal_credit
+    from touchcredit.operators.reporting import report_change
+    raw, cur, inputs = _journeys(spark, tables_dir)
+    if start is not None or end is not None:
+        inputs = JourneyInputs.prepare(cur.sessions, cur.conversions, start, end)
+    merged = replace_attribution(raw.attribution, as_stored(equal_credit(inputs)))
+    before = channel_report(cur.sessions, cur.costs, raw.attribution, cur.conversions)
+    after = channel_report(cur.sessions, cur.costs, merged, cur.conversions)
+    return report_change(before, after)

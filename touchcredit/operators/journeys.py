@@ -112,10 +112,18 @@ def journey_rows(enriched: DataFrame, keep_instant: bool = False) -> DataFrame:
 
 
 def build_customer_journeys(sessions: DataFrame, conversions: DataFrame, start=None, end=None,
-                            policy: skew.SkewPolicy | None = None) -> DataFrame:
-    """Journey rows of the current sessions and orders, orders in ``[start, end)``."""
+                            policy: skew.SkewPolicy | None = None, ordered: bool = False) -> DataFrame:
+    """Journey rows of the current sessions and orders, orders in ``[start, end)``.
+
+    ``ordered`` sorts the rows by conversion id, session instant and session id
+    (a range-partitioned global sort); leave it off unless a consumer needs
+    that order, since row sets are compared by key.
+    """
     inputs = JourneyInputs.prepare(sessions, conversions, start, end, policy)
-    return journey_rows(inputs.enriched_pairs(last_touch=True))
+    rows = journey_rows(inputs.enriched_pairs(last_touch=True), keep_instant=ordered)
+    if ordered:
+        rows = rows.orderBy("conversion_id", "event_ts", "session_id").drop("event_ts")
+    return rows
 
 
 def equal_credit(inputs: JourneyInputs) -> DataFrame:
