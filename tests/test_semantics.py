@@ -166,3 +166,23 @@ def test_current_rows_take_latest_load(spark, tmp_path):
     assert [r["cost"] for r in core.load_session_costs(spark, folder).collect()] == [None]
     restated = analytics.late_cost_restatements(spark, folder).collect()
     assert [(r["first_cost"], r["current_cost"], r["deliveries"]) for r in restated] == [(3.0, None, 2)]
+
+
+def test_backfill_days_equal_one_run_and_each_day_state(spark, tmp_path):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    sessions = [session("a", "u", "2023-09-01", "08:00:00", "X"), session("b", "u", "2023-09-02", "08:00:00", "Y"),
+                session("c", "v", "2023-09-02", "09:00:00", "X")]
+    orders = [order("x", "u", "2023-09-01", "09:00:00", 10.0), order("y", "u", "2023-09-02", "10:00:00", 20.0),
+              order("z", "v", "2023-09-03", "00:00:00", 5.0), order("late", "v", "2023-09-09", "00:00:00", 5.0)]
+    folder = write_tables(spark, tmp_path, sessions, orders,
+                          credit=[("y", "a", 1.0), ("late", "c", 1.0), ("keep", "q", 1.0)])
+    raw = RawTables.read(spark, folder)
+    result = runs.daily_backfill(spark, raw, store_root=f"{folder}/store", first_day="2023-09-01",
+                                 last_day="2023-09-03", run_dir=f"{folder}/run")
+    got = sorted(map(tuple, result.credit.collect()))
+    assert got == [("keep", "q", 1.0), ("late", "c", 1.0), ("x", "a", 1.0), ("y", "a", 0.5), ("y", "b", 0.5),
+                   ("z", "c", 1.0)]
+    daily = spark.read.parquet(f"{folder}/run/days/v-000001")
+    first = sorted(map(tuple, runs.credit_as_of_day(raw.attribution, daily, "2023-09-01").collect()))
+    assert first == [("keep", "q", 1.0), ("late", "c", 1.0), ("x", "a", 1.0), ("y", "a", 1.0)]
