@@ -186,3 +186,28 @@ def test_backfill_days_equal_one_run_and_each_day_state(spark, tmp_path):
     daily = spark.read.parquet(f"{folder}/run/days/v-000001")
     first = sorted(map(tuple, runs.credit_as_of_day(raw.attribution, daily, "2023-09-01").collect()))
     assert first == [("keep", "q", 1.0), ("late", "c", 1.0), ("x", "a", 1.0), ("y", "a", 1.0)]
+
+
+def test_channel_name_variants(spark, tmp_path):
+    # Channel spellings below are made up for the test.
+    names = ["Search Brand"] * 3 + ["search brand", "Search\u00a0Brand", "SEARCH BRAND "] + ["Email", "Email"] + [None]
+    sessions = [session(f"s{i}", "u", "2023-09-01", "10:00:00", n) for i, n in enumerate(names)]
+    folder = write_tables(spark, tmp_path, sessions)
+    got = {r["channel_name"]: (r["canonical"], r["sessions"])
+           for r in analytics.channel_name_variants(spark, folder).collect()}
+    assert got == {"Search Brand": ("Search Brand", 3), "search brand": ("Search Brand", 1),
+                   "Search\u00a0Brand": ("Search Brand", 1), "SEARCH BRAND ": ("Search Brand", 1)}
+
+
+def test_quarantine_and_orphans(spark, tmp_path):
+    sessions = [session("ok", "u", "2023-09-01", "10:00:00", "X"),
+                session("bad", None, "2023-09-01", "25:00:00", None, holder=2)]
+    orders = [order("c", "u", "2023-09-01", "12:00:00", None)]
+    folder = write_tables(spark, tmp_path, sessions, orders, [cost("ghost", 1.0)],
+                          credit=[("c", "ghost", 1.0), ("gone", "ok", 1.0)])
+    reasons = sorted((r["record_id"], r["reason"]) for r in analytics.quarantine_bad_rows(spark, folder).collect())
+    assert reasons == [("bad", "bad_flag"), ("bad", "bad_timestamp"), ("bad", "null_channel_name"),
+                       ("bad", "null_user_id"), ("c", "null_revenue")]
+    assert [r["session_id"] for r in analytics.orphan_cost_rows(spark, folder).collect()] == ["ghost"]
+    missing = sorted((r["conv_id"], r["missing"]) for r in analytics.orphan_credit_rows(spark, folder).collect())
+    assert missing == [("c", "session"), ("gone", "conversion")]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.operators.journeys import JourneyInputs
 
-SKETCH_LG_K = 16          # HLL relative error about 0.4 %
+SKETCH_LG_K = 14          # 8 KB per sketch, relative error about 0.8 %
 QUANTILE_ACCURACY = 10_000
 
 
