@@ -183,7 +183,8 @@ def test_backfill_days_equal_one_run_and_each_day_state(spark, tmp_path):
     got = sorted(map(tuple, result.credit.collect()))
     assert got == [("keep", "q", 1.0), ("late", "c", 1.0), ("x", "a", 1.0), ("y", "a", 0.5), ("y", "b", 0.5),
                    ("z", "c", 1.0)]
-    daily = spark.read.parquet(f"{folder}/run/days/v-000001")
+    from touchcredit.sources.store import VersionedTable
+    daily = VersionedTable(spark, f"{folder}/run/days").read()
     first = sorted(map(tuple, runs.credit_as_of_day(raw.attribution, daily, "2023-09-01").collect()))
     assert first == [("keep", "q", 1.0), ("late", "c", 1.0), ("x", "a", 1.0), ("y", "a", 1.0)]
 

@@ -3,9 +3,11 @@
 Parquet has no DELETE, and overwriting a folder that the same plan reads
 destroys the input before it is read.  A table is therefore a folder of
 numbered versions; each write goes to a new version folder, and a version is
-current once Spark's job commit has left ``_SUCCESS`` in it.  A run stopped
-half-way leaves a version without the marker, which readers never see, and the
-next run simply writes the following number.  One writer per table is assumed.
+current once it carries the ``_PUBLISHED`` marker, created after Spark's job
+commit (``_SUCCESS``) and after any check the writer runs on the written files.
+A run stopped half-way, or a version that failed its check, has no marker and
+readers never see it; the next run simply writes the following number.  One
+writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _PREFIX = "v-"
-_MARKER = "_SUCCESS"
+_MARKER = "_PUBLISHED"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -72,13 +74,27 @@ class VersionedTable:
             reader = reader.schema(self.schema)
         return reader.parquet(self.version_path(version))
 
-    def write(self, df: DataFrame) -> int:
+    def write(self, df: DataFrame, publish: bool = True, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the next version and return its number.
 
         Numbers already taken by unfinished attempts are skipped, so a rerun
-        never writes into a folder a stopped run left behind.
+        never writes into a folder a stopped run left behind.  With
+        ``publish=False`` the version stays invisible until :meth:`publish`.
         """
         taken = [v for v, _ in self._versions()]
         version = (max(taken) if taken else 0) + 1
-        df.write.mode("errorifexists").parquet(self.version_path(version))
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.version_path(version))
+        if publish:
+            self.publish(version)
         return version
+
+    def publish(self, version: int) -> None:
+        """Make a completely written version the current one."""
+        fs, jpath = _fs(self.spark, f"{self.version_path(version)}/_SUCCESS")
+        if not fs.exists(jpath):
+            raise RuntimeError(f"version {version} of {self.root} was not committed")
+        fs.create(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+            f"{self.version_path(version)}/{_MARKER}"), False).close()
