@@ -142,8 +142,11 @@ def late_arriving_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.late_arriving_sessions(raw.session_sources, cur.sessions, cur.costs)
 
 
-def report_as_of_load_time(spark: SparkSession, tables_dir: str, as_of: str = "2026-05-01 00:00:00") -> DataFrame:
-    """The channel-day report from the raw records loaded by ``as_of`` (UTC)."""
+def report_as_of_load_time(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """The channel-day report from the raw records loaded by ``as_of`` (UTC).
+
+    ``None`` means now: every record loaded so far, which is the current report.
+    """
     apply_job_conf(spark)
     from touchcredit.functions.instants import parse_bound
     raw = RawTables.read(spark, tables_dir)
@@ -202,8 +205,11 @@ def attribution_diff(spark: SparkSession, tables_dir: str, start=None, end=None)
     """Which stored orders an equal-split run over ``[start, end)`` would add, change or keep."""
     from touchcredit.operators.credit import attribution_diff as _diff
     from touchcredit.operators.journeys import equal_credit
-    raw, cur = _context(spark, tables_dir)
-    new = equal_credit(JourneyInputs.prepare(cur.sessions, cur.conversions, start, end))
+    raw, cur, inputs = _journeys(spark, tables_dir)
+    if start is not None or end is not None:
+        inputs = JourneyInputs.prepare(cur.sessions, cur.conversions, start, end)
+    # The new credit feeds four aggregations and joins: compute it once.
+    new = stage(spark, new_workspace(spark, "diff"), "new_credit", lambda: equal_credit(inputs))
     return _diff(raw.attribution, new)
 
 

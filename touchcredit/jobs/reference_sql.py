@@ -290,11 +290,17 @@ FROM f WHERE NOT has_s OR NOT has_c"""
 OVERSIZE_JOURNEYS_SQL = f"""WITH {_CURRENT}, {_PAIRS}
 SELECT conv_id AS conversion_id, count(*) AS sessions FROM pairs GROUP BY conv_id HAVING count(*) > 200"""
 
-REPORT_AS_OF_LOAD_TIME_SQL = (
-    REFRESH_CHANNEL_REPORTING_SQL
-    .replace("FROM session_sources)", "FROM session_sources WHERE loaded_at <= TIMESTAMPTZ '2026-05-01 00:00:00+00')")
-    .replace("FROM conversions)", "FROM conversions WHERE loaded_at <= TIMESTAMPTZ '2026-05-01 00:00:00+00')")
-    .replace("FROM session_costs)", "FROM session_costs WHERE loaded_at <= TIMESTAMPTZ '2026-05-01 00:00:00+00')"))
+def report_as_of_sql(as_of: str) -> str:
+    """The report from raw records loaded by ``as_of`` (``YYYY-MM-DD HH:MM:SS``, UTC)."""
+    cut = f"WHERE loaded_at <= TIMESTAMPTZ '{as_of}+00')"
+    return (REFRESH_CHANNEL_REPORTING_SQL
+            .replace("FROM session_sources)", f"FROM session_sources {cut}")
+            .replace("FROM conversions)", f"FROM conversions {cut}")
+            .replace("FROM session_costs)", f"FROM session_costs {cut}"))
+
+
+# Without a cut-off every loaded record counts: the current report.
+REPORT_AS_OF_LOAD_TIME_SQL = REFRESH_CHANNEL_REPORTING_SQL
 
 # Recorded scorer responses: the final attempt of each batch and its verdict.
 _OUTCOMES = r"""
