@@ -212,3 +212,22 @@ def test_quarantine_and_orphans(spark, tmp_path):
     assert [r["session_id"] for r in analytics.orphan_cost_rows(spark, folder).collect()] == ["ghost"]
     missing = sorted((r["conv_id"], r["missing"]) for r in analytics.orphan_credit_rows(spark, folder).collect())
     assert missing == [("c", "session"), ("gone", "conversion")]
+
+
+def test_csv_export_format(spark, tmp_path):
+    import csv
+    from touchcredit.sources.export import write_single_csv
+    # Made-up report rows: a channel with a trailing space, a NULL channel, zero denominators.
+    rows = [(" Email ", "2023-09-02", 5.0, 0.0, 0.0), (None, "2023-09-01", 0.0, 1.0, 9.0),
+            ("Search", "2023-09-01", 1.0, 3.0, 0.1 + 0.2)]
+    from touchcredit.functions.ratios import with_ratios
+    df = with_ratios(spark.createDataFrame(rows, "channel_name string, date string, cost double, ihc double, ihc_revenue double"))
+    path = write_single_csv(spark, df, f"{tmp_path}/out/deeper/report.csv", ["date", "channel_name"])
+    with open(path, newline="") as f:
+        got = list(csv.reader(f))
+    assert got[0] == ["channel_name", "date", "cost", "ihc", "ihc_revenue", "CPO", "ROAS"]
+    assert [r[:2] for r in got[1:]] == [["", "2023-09-01"], ["Search", "2023-09-01"], [" Email ", "2023-09-02"]]
+    assert got[1][5:] == ["0.0", ""] and got[3][5:] == ["", "0.0"]
+    assert float(got[2][4]) == 0.1 + 0.2
+    with pytest.raises(FileExistsError):
+        write_single_csv(spark, df, path, ["date"])
