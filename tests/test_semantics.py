@@ -2,7 +2,7 @@
 
 import pytest
 
-from tables import (REFERENCE_COSTS, REFERENCE_ORDERS, REFERENCE_SESSIONS, cost, order, session,
+from tables import (EXAMPLE_COSTS, EXAMPLE_ORDERS, EXAMPLE_SESSIONS, cost, order, session,
                     write_tables)
 from touchcredit.jobs import analytics, core
 from touchcredit.plans import runs
@@ -14,21 +14,21 @@ def by(df, *keys):
 
 
 @pytest.fixture
-def reference(spark, tmp_path):
-    return write_tables(spark, tmp_path, REFERENCE_SESSIONS, REFERENCE_ORDERS, REFERENCE_COSTS)
+def worked_example(spark, tmp_path):
+    return write_tables(spark, tmp_path, EXAMPLE_SESSIONS, EXAMPLE_ORDERS, EXAMPLE_COSTS)
 
 
-def test_reference_journeys(spark, reference):
-    rows = by(core.build_customer_journeys(spark, reference), "conversion_id", "session_id")
+def test_worked_example_journeys(spark, worked_example):
+    rows = by(core.build_customer_journeys(spark, worked_example), "conversion_id", "session_id")
     assert set(rows) == {("c1", "s1"), ("c1", "s2"), ("c2", "s4")}
     assert [rows[("c1", s)]["conversion"] for s in ("s1", "s2")] == [0, 1]
     assert rows[("c2", "s4")]["conversion"] == 1
     assert rows[("c1", "s1")]["timestamp"] == "2023-09-01 10:00:00"
 
 
-def test_reference_report(spark, reference):
-    result = runs.attribution_run(spark, RawTables.read(spark, reference),
-                                  store_root=str(reference) + "/store")
+def test_worked_example_report(spark, worked_example):
+    result = runs.attribution_run(spark, RawTables.read(spark, worked_example),
+                                  store_root=str(worked_example) + "/store")
     rows = by(result.report, "channel_name")
     email, search = rows[("Email",)], rows[("Search",)]
     assert (email["cost"], email["ihc"], email["ihc_revenue"]) == (80.0, 1.5, 100.0)
@@ -130,14 +130,14 @@ def test_validation_threshold(spark):
     assert [(r["conv_id"], r["ihc_sum"], r["sessions"]) for r in rows] == [("bad", 1.000002, 1)]
 
 
-def test_repeated_run_changes_nothing_and_restart_resumes(spark, reference):
-    raw = RawTables.read(spark, reference)
-    store = f"{reference}/store"
+def test_repeated_run_changes_nothing_and_restart_resumes(spark, worked_example):
+    raw = RawTables.read(spark, worked_example)
+    store = f"{worked_example}/store"
     first = sorted(map(tuple, runs.attribution_run(spark, raw, store_root=store).credit.collect()))
     again = sorted(map(tuple, runs.attribution_run(spark, raw, store_root=store).credit.collect()))
     assert first == again
     for step in runs.STEPS:
-        root, run_dir = f"{reference}/resume-{step}", f"{reference}/run-{step}"
+        root, run_dir = f"{worked_example}/resume-{step}", f"{worked_example}/run-{step}"
         with pytest.raises(runs.Interrupted):
             runs.attribution_run(spark, raw, store_root=root, run_dir=run_dir, stop_after=step)
         resumed = runs.attribution_run(spark, raw, store_root=root, run_dir=run_dir)
@@ -145,7 +145,7 @@ def test_repeated_run_changes_nothing_and_restart_resumes(spark, reference):
 
 
 def test_invalid_merged_credit_is_not_published(spark, tmp_path):
-    folder = write_tables(spark, tmp_path, REFERENCE_SESSIONS, REFERENCE_ORDERS, REFERENCE_COSTS,
+    folder = write_tables(spark, tmp_path, EXAMPLE_SESSIONS, EXAMPLE_ORDERS, EXAMPLE_COSTS,
                           credit=[("old", "s1", 0.7)])
     raw = RawTables.read(spark, folder)
     with pytest.raises(runs.InvalidAttribution, match="old"):

@@ -110,9 +110,9 @@ def test_equal_split_scorer_reproduces_equal_credit():
 
 
 def test_request_payloads_order_and_fields(spark, tmp_path):
-    from tables import REFERENCE_ORDERS, REFERENCE_SESSIONS, write_tables
+    from tables import EXAMPLE_ORDERS, EXAMPLE_SESSIONS, write_tables
     from touchcredit.jobs import scoring
-    folder = write_tables(spark, tmp_path, REFERENCE_SESSIONS, REFERENCE_ORDERS)
+    folder = write_tables(spark, tmp_path, EXAMPLE_SESSIONS, EXAMPLE_ORDERS)
     rows = scoring.request_payloads(spark, folder, max_journeys=1, max_sessions=200).orderBy("batch_no").collect()
     docs = [json.loads(r["payload"])["customer_journeys"] for r in rows]
     assert [[(e["conversion_id"], e["session_id"], e["conversion"]) for e in d] for d in docs] == [

@@ -216,7 +216,7 @@ def attribution_diff(spark: SparkSession, tables_dir: str, start=None, end=None)
 def report_change_by_run(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Per channel and day: the report from the stored credit and after an equal-split run.
 
-    Lets a reviewer see what a run over ``[start, end)`` would change in the
+    Shows what a run over ``[start, end)`` would change in the
     published report before it replaces it; nothing is written.
     """
     from touchcredit.operators.credit import as_stored, replace_attribution

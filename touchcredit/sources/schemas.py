@@ -68,8 +68,8 @@ RAW_TABLES = {
     "scorer_responses": SCORER_RESPONSES,
 }
 
-# Declared table keys and required columns (the storage constraints of the
-# original relational design; Parquet enforces neither, so checks do).
+# Declared table keys and required columns.  Parquet enforces neither, so
+# the constraint check does.
 PRIMARY_KEYS = {
     "session_sources": ["session_id"],
     "conversions": ["conv_id"],
