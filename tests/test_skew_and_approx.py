@@ -1,6 +1,7 @@
 """Hot-visitor salting gives the same journeys; approximate jobs stay within their bounds."""
 
 import json
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,9 +67,35 @@ def test_approx_journey_quantiles_within_rank_error(spark, sf01, current):
         assert ranks and any(lo <= r <= hi for r in ranks), (q, v)
 
 
-def test_approx_revenue_quantiles_are_data_values(spark, sf01):
+def test_approx_revenue_quantiles_within_rank_error(spark, sf01, current):
+    inputs = JourneyInputs.prepare(current.sessions, current.conversions)
+    touches = (inputs.summary(True).join(inputs.conversions.select("conv_id", "revenue"), "conv_id")
+               .where(F.col("revenue").isNotNull())
+               .join(current.sessions.select(F.col("session_id").alias("flagged_session_id"), "channel_name"),
+                     "flagged_session_id").collect())
+    by_channel = {}
+    for r in touches:
+        by_channel.setdefault(r["channel_name"], []).append(r["revenue"])
     rows = analytics.approx_revenue_quantiles_by_channel(spark, sf01).collect()
-    assert rows and {r["q"] for r in rows} == {0.25, 0.5, 0.75}
+    assert {(r["channel_name"], r["q"]) for r in rows} == {(c, q) for c in by_channel for q in (0.25, 0.5, 0.75)}
+    for r in rows:
+        values = sorted(by_channel[r["channel_name"]])
+        n = len(values)
+        ranks = [i + 1 for i, v in enumerate(values) if v == r["revenue"]]
+        exact = max(1, math.ceil(r["q"] * n))  # nearest-rank quantile, always acceptable
+        assert ranks and any(r["q"] * n - 0.01 * n <= k <= r["q"] * n + 0.01 * n or k == exact
+                             for k in ranks), r
+
+
+def test_approx_converting_users_within_bounds(spark, sf01, current):
+    inputs = JourneyInputs.prepare(current.sessions, current.conversions)
+    converting = inputs.summary(False).select("conv_id").join(
+        inputs.conversions.select("conv_id", "user_id", "conv_date"), "conv_id")
+    exact = _exact_distinct(converting, ["conv_date"], "user_id")
+    got = {(r["conv_date"],): r["users"] for r in analytics.approx_converting_users(spark, sf01).collect()}
+    assert set(got) == set(exact)
+    for k, n in exact.items():
+        assert (got[k] == n) if n < 100 else abs(got[k] - n) <= 0.05 * n
 
 
 def test_call_scorer_retries_and_records(spark):
