@@ -146,3 +146,13 @@ def test_request_payloads_order_and_fields(spark, tmp_path):
         [("c1", "s1", 0), ("c1", "s2", 1)], [("c2", "s4", 1)]]
     assert list(docs[0][0]) == ["conversion_id", "session_id", "timestamp", "channel_label",
                                 "holder_engagement", "closer_engagement", "conversion", "impression_interaction"]
+
+
+def test_salted_credit_join_equals_plain(spark, sf01, current):
+    from touchcredit.operators.reporting import session_credit
+    credit = RawTables.read(spark, sf01).attribution
+    forced = skew.SkewPolicy(rows_per_salt=5, max_salts=8, min_key_rows=0)
+    assert skew.find_hot_keys(credit, "conv_id", forced).salts
+    plain = session_credit(credit, current.conversions, skew.SkewPolicy(enabled=False))
+    salted = session_credit(credit, current.conversions, forced)
+    assert_same_rows(salted, plain.toPandas(), ["session_id"])
