@@ -425,3 +425,13 @@ BY_JOB = {
 # Orders whose merged credit would not sum to 1: a whole run must refuse to publish.
 VIOLATIONS_AFTER_RUN_SQL = f"""WITH {_CURRENT}, {_PAIRS}, {_RUN}
 SELECT conv_id FROM merged GROUP BY conv_id HAVING abs(sum(ihc) - 1) > 1e-6"""
+
+
+def windowed(sql: str, start: str | None = None, end: str | None = None) -> str:
+    """``sql`` with journeys limited to orders whose instant lies in ``[start, end)``."""
+    cond = "c.conv_ts IS NOT NULL"
+    if start:
+        cond += f" AND c.conv_ts >= TIMESTAMP '{start}'"
+    if end:
+        cond += f" AND c.conv_ts < TIMESTAMP '{end}'"
+    return sql.replace("WHERE c.conv_ts IS NOT NULL", f"WHERE {cond}")
