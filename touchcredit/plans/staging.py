@@ -56,8 +56,15 @@ class CurrentTables:
                    current_costs(raw.session_costs, as_of))
 
     @classmethod
-    def staged(cls, spark: SparkSession, raw: RawTables, root: str, as_of=None) -> "CurrentTables":
-        """Each table is written to ``root`` the first time a step reads it, then read back."""
+    def staged(cls, spark: SparkSession, raw: RawTables, root: str, as_of=None,
+               stage_costs: bool = False) -> "CurrentTables":
+        """Sessions and orders are written to ``root`` the first time a step reads them.
+
+        They feed several joins of a run; costs feed one aggregation and stay
+        lazy unless ``stage_costs``.
+        """
+        costs = (lambda: stage(spark, root, "current_costs", lambda: current_costs(raw.session_costs, as_of))) \
+            if stage_costs else current_costs(raw.session_costs, as_of)
         return cls(lambda: stage(spark, root, "current_sessions", lambda: current_sessions(raw.session_sources, as_of)),
                    lambda: stage(spark, root, "current_conversions", lambda: current_conversions(raw.conversions, as_of)),
-                   lambda: stage(spark, root, "current_costs", lambda: current_costs(raw.session_costs, as_of)))
+                   costs)
