@@ -231,3 +231,21 @@ def test_csv_export_format(spark, tmp_path):
     assert float(got[2][4]) == 0.1 + 0.2
     with pytest.raises(FileExistsError):
         write_single_csv(spark, df, path, ["date"])
+
+
+def test_run_with_scorer(spark, worked_example):
+    from touchcredit.operators.requests import equal_split_scorer
+    raw = RawTables.read(spark, worked_example)
+    equal = runs.attribution_run(spark, raw, store_root=f"{worked_example}/store-eq")
+    scored = runs.attribution_run(spark, raw, store_root=f"{worked_example}/store-sc", scorer=equal_split_scorer,
+                                  max_journeys=1, max_sessions=200)
+    assert sorted(map(tuple, scored.credit.collect())) == sorted(map(tuple, equal.credit.collect()))
+
+    def broken(payload):
+        # A made-up service that always answers with an internal error.
+        return 200, '{"statusCode":500,"partialFailureErrors":[],"value":[]}'
+
+    with pytest.raises(runs.ScoringFailed, match="bad_status"):
+        runs.attribution_run(spark, raw, store_root=f"{worked_example}/store-bad", scorer=broken,
+                             backoff_seconds=0.0)
+    assert runs.Store(spark, f"{worked_example}/store-bad").credit.current_version() is None
