@@ -20,6 +20,7 @@ _MARKER = "_PUBLISHED"
 
 
 def _fs(spark: SparkSession, path: str):
+    """Hadoop FileSystem of ``path``: lists, marks and renames on HDFS, object stores or local disk."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
