@@ -7,17 +7,18 @@ visitor present, instant parsable.  A repeat buyer's early sessions belong to
 every later journey; there is no lookback limit.
 
 Journey rows are quadratic per visitor and are never shuffled.  Per-journey
-facts (size, first and last instant, last-touch session) are partial
-aggregates computed in the join tasks, so only one row per order and task is
-exchanged.  They are attached to the orders (one row each) and the join is
-planned again with them, which reuses the session-side shuffle.
+facts (size, first and last instant, last-touch session) come from a running
+window over each visitor bucket's sessions and orders in time order, without
+forming pairs, so jobs that need only those facts stay linear.  The facts are
+attached to the orders (one row each) and the join then produces the journey
+rows with them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.functions.instants import parse_bound
@@ -73,17 +74,44 @@ class JourneyInputs:
         return c.join(s, cond, "inner").drop(skew.SALT, "_conv_user")
 
     def summary(self, last_touch: bool = True) -> DataFrame:
-        """One row per order with a journey: size, first/last instant, flagged session."""
+        """One row per order with a journey: size, first/last instant, flagged session.
+
+        No pairs are formed.  Sessions and (copied) orders of one visitor
+        bucket are sorted by instant, orders before sessions of the same
+        instant, and a running window gives at every order the number of
+        earlier sessions, their first and last instant and the last of them
+        (latest instant, smallest ``session_id`` on ties).  A bucket holds at
+        most one salt's share of a visitor, so every window partition is
+        bounded; the buckets of an order are then combined by a small
+        aggregate.  The work is linear in sessions plus orders, not in pairs.
+        """
+        s = self.sessions.select(
+            "user_id", skew.SALT, "event_ts", "session_id",
+            F.lit(1).alias("_is_session"), F.lit(None).cast("string").alias("conv_id"))
+        c = skew.replicate(self.conversions, self.hot).select(
+            "user_id", skew.SALT, F.col("conv_ts").alias("event_ts"), F.lit(None).cast("string").alias("session_id"),
+            F.lit(0).alias("_is_session"), "conv_id")
+        w = (Window.partitionBy("user_id", skew.SALT)
+             .orderBy("event_ts", "_is_session", F.col("session_id").desc())
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        session_ts = F.when(F.col("_is_session") == 1, F.col("event_ts"))
+        running = s.unionByName(c).select(
+            "conv_id", "_is_session",
+            F.sum("_is_session").over(w).alias("_n"),
+            F.min(session_ts).over(w).alias("_first"),
+            F.max(session_ts).over(w).alias("_last"),
+            F.last(F.when(F.col("_is_session") == 1, F.col("session_id")), ignorenulls=True).over(w).alias("_sid"))
+        per_bucket = running.where((F.col("_is_session") == 0) & (F.col("_n") > 0))
         aggs = [
-            F.count(F.lit(1)).alias("n_sessions"),
-            F.min("event_ts").alias("first_ts"),
-            F.max("event_ts").alias("last_ts"),
+            F.sum("_n").cast("long").alias("n_sessions"),
+            F.min("_first").alias("first_ts"),
+            F.max("_last").alias("last_ts"),
         ]
         if last_touch:
-            # Latest instant wins; among equal instants the smallest session_id.
-            aggs.append(F.min(F.struct((-F.unix_micros("event_ts")).alias("k"),
-                                       F.col("session_id").alias("sid")))["sid"].alias("flagged_session_id"))
-        return self.pairs().groupBy("conv_id").agg(*aggs)
+            # Latest instant wins across buckets; among equal instants the smallest session_id.
+            aggs.append(F.min(F.struct((-F.unix_micros("_last")).alias("k"), F.col("_sid").alias("sid")))["sid"]
+                        .alias("flagged_session_id"))
+        return per_bucket.groupBy("conv_id").agg(*aggs)
 
     def enriched_pairs(self, last_touch: bool = True, conv_columns: list[str] | None = None) -> DataFrame:
         """Journey rows carrying their journey's size (and flagged session)."""
