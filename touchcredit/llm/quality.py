@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchcredit.llm.words import SPACES, shingles, word_hashes
+from touchcredit.llm.words import SPACES, distinct, shingles, word_hashes
 
 SYMBOLS = b"#*$%&|<>"
 FACTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_distinct",
@@ -54,7 +54,7 @@ def _facts(data: bytes | None) -> tuple[int, ...]:
     kinds = np.bincount(a, minlength=256)
     chars = len(a) - int(kinds[128:192].sum())
     return (len(words), chars - int(kinds[_SPACE].sum()), int(kinds[_SYMBOL].sum()), len(lines),
-            len(lines) - len(set(lines)), repeated_words(words), len(np.unique(words)),
+            len(lines) - len(set(lines)), repeated_words(words), len(distinct(words)),
             int(kinds[65:91].sum()), int(kinds[97:123].sum()), int(kinds[_MARK].sum()), int(kinds[_SIGN].sum()))
 
 

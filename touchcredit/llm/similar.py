@@ -6,10 +6,11 @@ Two sets of sizes a and b with a Jaccard similarity of at least
 *Light* sets list all their subsets of the sizes that a partner could share;
 two similar sets have one of them in common.  That is exact but explodes with
 the size.  *Heavy* sets go through inverted lists instead: the hash range is cut
-into a few more parts than similar sets can have differences, so at least
-``AGREE`` parts must hold the same shingles, and each list names the sets with
-one content of one part.  The boundary is where listing subsets begins to cost
-more rows than the lists; sets just below it take both ways.
+into a few more parts than similar sets can have differences, so some parts must hold
+the same shingles, and each list names the sets with one content of one part.
+Sets with more empty parts than that, which chance makes rare, are also listed
+by the smallest shingles of which similar sets must share one.  The boundary is
+where subsets begin to cost more than lists; sets just below it take both ways.
 
 A list names candidates, not pairs.  Each set is first compared with the
 smallest set of its lists, which joins large groups of near copies at once;
@@ -21,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
-from math import ceil, comb, exp
+from math import ceil, comb, exp, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -31,18 +32,18 @@ from pyspark.sql import types as T
 
 from touchcredit.llm.components import connected_components
 from touchcredit.llm.staging import Staging
-from touchcredit.llm.words import mix, shingles, word_hashes
+from touchcredit.llm.words import distinct, mix, shingles, word_hashes
 
 SIZE = 4
 PERCENT = 85
-AGREE = 3
+LIST_COST = 4  # rows that one row in a list is worth, as its set must still be compared
 SMALL_TABLE = 2_000_000
 SKETCH = 4
 
 
 def shingle_set(data: bytes | None, size: int = SIZE) -> np.ndarray:
     """Sorted distinct hashes of a text's shingles, A-Z read as a-z."""
-    return np.unique(shingles(word_hashes(data or b"")[0], size))
+    return distinct(shingles(word_hashes(data or b"")[0], size))
 
 
 def shared_sizes(n: int, percent: int = PERCENT) -> list[int]:
@@ -59,23 +60,23 @@ def size_class(n: int) -> tuple[int, int]:
     return low, high
 
 
-def part_count(high: int, percent: int = PERCENT) -> int:
-    """Parts so that two similar sets of at most ``high`` agree on ``AGREE`` of them."""
-    return 2 * high * (100 - percent) // (100 + percent) + AGREE
+def part_count(low: int, high: int, percent: int = PERCENT) -> tuple[int, int]:
+    """Parts for sets of ``low`` to ``high``, and how many of them similar sets agree on.
 
+    More agree than the smallest such set is likely to leave empty.
+    """
+    differ = 2 * high * (100 - percent) // (100 + percent)
+    empty = (differ + 1) * exp(-low * percent / 100 / (differ + 1))
+    agree = 1 + ceil(empty + 3 * sqrt(empty))
+    return differ + agree, agree
 
-def light_boundary(n_sets: int, percent: int = PERCENT) -> int:
-    """Largest size whose subsets cost no more rows than its lists.
 
-    A list costs its own rows and the sets expected to share ``AGREE`` empty parts.
-    """
+def light_boundary(percent: int = PERCENT) -> int:
+    """Largest size whose subsets cost no more than its lists."""
     n = 1
-    while True:
-        parts = part_count(size_class(n + 1)[1], percent)
-        empty = exp(-(n + 1) * AGREE / parts)
-        if sum(comb(n + 1, c) for c in shared_sizes(n + 1, percent)) > parts + n_sets * comb(parts, AGREE) * empty ** 2:
-            return n
+    while sum(comb(n + 1, c) for c in shared_sizes(n + 1, percent)) <= LIST_COST * part_count(*size_class(n + 1), percent)[0]:
         n += 1
+    return n
 
 
 def signatures(own: np.ndarray, light: int, percent: int = PERCENT) -> np.ndarray:
@@ -86,19 +87,18 @@ def signatures(own: np.ndarray, light: int, percent: int = PERCENT) -> np.ndarra
         for c in shared_sizes(n, percent):
             left = np.array([values[list(out)].sum() for out in combinations(range(n), n - c)], np.uint64)
             keys.append(mix(values.sum() - left + np.uint64(c)))
-    low, high = size_class(n)
-    classes = [high] if n * 100 >= percent * (light + 1) else []
-    if n * 100 // percent > high and n * 100 // percent > light:
-        classes.append(size_class(high + 1)[1])
-    for high in classes:
-        parts = part_count(high, percent)
+    bounds = size_class(n)
+    classes = [bounds] if n * 100 >= percent * (light + 1) else []
+    if n * 100 // percent > max(bounds[1], light):
+        classes.append(size_class(bounds[1] + 1))
+    for low, high in classes:
+        parts, agree = part_count(low, high, percent)
         part = ((own >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
         tag = np.uint64(high << 32)
         keys.append(mix(np.add.reduceat(values, first) + mix(part[first] + tag)))
-        empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part[first])
-        if len(empty) >= AGREE:
-            keys.append(np.array([mix(mix(np.array(x, np.uint64) + tag)).sum() for x in combinations(empty, AGREE)], np.uint64))
+        if parts - len(first) >= agree:
+            keys.append(mix(values[:n - -(-n * percent // 100) + 1] + tag))
     return np.concatenate(keys) if keys else own[:0]
 
 
@@ -146,7 +146,7 @@ class SetJoin:
         self.staging = Staging(docs.sparkSession, "similar")
         self.size, self.percent = size, percent
         self.docs = docs.select(F.col(key).cast("long").alias("doc"), F.encode(F.col(text), "utf-8").alias("data"))
-        light = light_boundary(docs.count(), percent)
+        light = light_boundary(percent)
         schema = T.StructType([T.StructField("doc", T.LongType()), T.StructField("n", T.LongType()), T.StructField("same", T.LongType()),
                                T.StructField("keys", T.ArrayType(T.LongType())), T.StructField("sketch", T.ArrayType(T.LongType()))])
         self.sets = self.staging.keep(self.docs.mapInArrow(_describe(light, size, percent), schema), "sets")
@@ -211,11 +211,12 @@ class SetJoin:
         sizes = rows.groupBy("key", "part").agg(F.count(F.lit(1)).alias("n"))
         main = (sizes.groupBy("key").agg(F.max(F.struct("n", "part"))["part"].alias("main"), F.count(F.lit(1)).alias("parts"))
                 .where("parts > 1").select("key", "main"))
-        open_lists = self.staging.keep(rows.join(main, "key"), "open")
-        others = open_lists.where("part <> main").select("key", F.col("doc").alias("x"), F.col("part").alias("x_part"))
-        rest = (open_lists.select("key", F.col("doc").alias("y"), F.col("part").alias("y_part"), "main").join(others, "key")
-                .where("x_part <> y_part AND (y_part = main OR x < y)"))
-        more = self.similar(rest.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+        open_lists = self.staging.keep(rows.join(main, "key").join(self.sets.select("doc", "n", "sketch"), "doc"), "open")
+        side = lambda s: open_lists.select("key", F.col("doc").alias(s), *[F.col(c).alias(f"{s}_{c}") for c in ("part", "main", "n", "sketch")])
+        # The join itself weeds out pairs, so that a long list never becomes as many rows as it has pairs.
+        rest = (side("a").join(side("b").where("b_part <> b_main"), "key")
+                .where(_may_match(self.percent) & F.expr("a_part <> b_part AND (a_part = a_main OR a < b)")))
+        more = self.similar(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         return connected_components(links.union(more), self.staging)
 
 

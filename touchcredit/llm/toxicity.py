@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchcredit.llm.words import word_hashes
+from touchcredit.llm.words import distinct, word_hashes
 
 BITS = 20
 HEADS = (4, 5, 6)
@@ -35,7 +35,7 @@ class ToxicityModel:
 def text_features(data: bytes | None) -> np.ndarray:
     """Sorted distinct feature numbers of a text."""
     found = np.concatenate(word_hashes(data or b"", heads=HEADS))
-    return np.unique((found >> np.uint64(64 - BITS)).astype(np.int32))
+    return distinct((found >> np.uint64(64 - BITS)).astype(np.int32))
 
 
 def fit_non_negative(toxic: list[np.ndarray], mixed: list[np.ndarray], prior: float, min_toxic: int = 3,
@@ -127,7 +127,7 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 
         def one(x: bytes | None) -> float:
             found = np.concatenate(word_hashes(x or b"", heads=HEADS)) >> np.uint64(64 - BITS)
-            found = np.unique(found[table[found] != 0])
+            found = distinct(found[table[found] != 0])
             return float(1 / (1 + np.exp(-np.clip(model.bias + table[found].sum(), -30, 30))))
 
         return data.map(one, na_action=None).astype("float64")

@@ -39,6 +39,12 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def distinct(h: np.ndarray) -> np.ndarray:
+    """Sorted distinct values."""
+    h = np.sort(h)
+    return h[np.concatenate([np.ones(min(1, len(h)), bool), h[1:] != h[:-1]])]
+
+
 def _blocks(data: bytes):
     start = 0
     while len(data) - start > BLOCK:
