@@ -13,29 +13,45 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Runs of characters other than ASCII ones that are no digit or lower-case letter.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+from touchcredit.llm.staging import Staging
+
+# Runs of characters other than ASCII ones that are no digit or letter.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOW = 13
 
 
+def cased_words(text: Column) -> Column:
+    """Words of a text as they are written; a null text has none."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
+
+
+def lowered(text: Column) -> Column:
+    """A-Z as a-z and all else as it is; the general function is the faster one where it does the same."""
+    plain = F.octet_length(text) == F.length(text)
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+
+
 def words_of(text: Column) -> Column:
-    """Words of a text with A-Z read as a-z; a null text has none."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0))
+    """Words of a text with A-Z read as a-z."""
+    return cased_words(lowered(text))
 
 
-def _rarest_words(docs: DataFrame, items: DataFrame, text: str) -> DataFrame:
-    """The rarest word of each window of each item: ``word``, ``item``, ``at`` (its place in the item)."""
+def _rarest_words(docs: DataFrame, items: DataFrame, text: str, staging: Staging) -> DataFrame:
+    """The rarest word of each window of each item, with the word after it: ``item``, ``word``, ``next``, ``at`` (place in the item).
+
+    The last word of a window is left aside, so that ``next`` is in the window too; a single word has none.
+    """
     spread = items.select("item", F.posexplode("item_words").alias("at", "word"))
-    counts = (docs.select(F.explode(words_of(F.col(text))).alias("word"))
-              .join(spread.select("word").distinct(), "word").groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    vocabulary = staging.keep(spread.select("word").distinct(), "vocabulary")
+    counts = (docs.select(F.explode(cased_words(F.col(text))).alias("own")).select(lowered(F.col("own")).alias("word")).join(vocabulary, "word").groupBy("word").agg(F.count(F.lit(1)).alias("n")))
     ranked = (spread.join(counts, "word", "left").groupBy("item")
               .agg(F.array_sort(F.collect_list(F.struct("at", F.coalesce("n", F.lit(0)).alias("n"), "word"))).alias("words")))
     by_rarity = F.transform("words", lambda w: F.struct(w["n"].alias("n"), w["word"].alias("word"), w["at"].alias("at")))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - WINDOW, F.lit(0)) + 1)
+    length = F.greatest(F.least(F.size("words"), F.lit(WINDOW)) - 1, F.lit(1))
     return (ranked.withColumn("words", by_rarity)
-            .select("item", F.explode(F.transform(starts, lambda s: F.array_min(F.slice("words", s, WINDOW)))).alias("rarest"))
-            .select("item", "rarest.word", "rarest.at").distinct())
+            .select("item", F.explode(F.transform(starts, lambda s: F.array_min(F.slice("words", s, length)))).alias("rarest"), "words")
+            .select("item", "rarest.word", F.get("words", F.col("rarest.at") + 1)["word"].alias("next"), "rarest.at").distinct())
 
 
 def find_passages(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id",
@@ -48,22 +64,27 @@ def find_passages(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     without an id or without words are left out.  Rows that repeat a document
     get the same result.  ``docs`` may have any columns besides; ones with the
     names of results are replaced.
+
+    The items' words are written before they are joined, so that Spark knows
+    their size: it broadcasts them while they are small and shuffles otherwise.
     """
+    staging = Staging(docs.sparkSession, "passages")
     items = (items.where(F.col(item_key).isNotNull())
              .select(F.col(item_key).cast("string").alias("item"), words_of(F.col(item_text)).alias("item_words"))
              .where(F.size("item_words") > 0).distinct())
     # Items that share an id stay apart while they are matched.
-    items = items.withColumn("item", F.struct("item", F.xxhash64("item_words").alias("part")))
-    rarest = _rarest_words(docs, items, text)
-    places = (docs.select(F.col(key).alias("_key"), F.xxhash64(text).alias("_hash"), words_of(F.col(text)).alias("w"))
-              .select("_key", "_hash", F.size("w").alias("n"), F.posexplode("w").alias("place", "word")))
-    found = (places.join(rarest, "word").select("_key", "_hash", "n", "item", (F.col("place") - F.col("at")).alias("shift"))
+    items = staging.keep(items.withColumn("item", F.struct("item", F.xxhash64("item_words").alias("part"))), "items")
+    rarest = staging.keep(_rarest_words(docs, items, text, staging), "rarest")
+    places = (docs.select(F.col(key).alias("_key"), F.xxhash64(text).alias("_hash"), cased_words(F.col(text)).alias("w"))
+              .select("_key", "_hash", F.size("w").alias("n"), F.posexplode(F.arrays_zip(F.col("w").alias("word"), F.slice("w", 2, F.size("w")).alias("after"))).alias("place", "own"))
+              .select("_key", "_hash", "n", "place", lowered(F.col("own.word")).alias("word"), F.col("own.after").alias("after")))
+    found = (places.join(rarest, "word").where(F.col("next").isNull() | (F.col("next") == lowered(F.col("after")))).select("_key", "_hash", "n", "item", (F.col("place") - F.col("at")).alias("shift"))
              .groupBy("_key", "_hash", "n", "item").agg(F.collect_set("shift").alias("shifts"))
              .join(items, "item"))
     span = F.least(F.size("item_words"), F.lit(WINDOW))
     fits = F.filter("shifts", lambda s: (s + F.size("item_words") - span >= 0) & (s + span <= F.col("n")))
-    found = (found.withColumn("shifts", fits).where(F.size("shifts") > 0).groupBy("_key", "_hash")
-             .agg(F.collect_list(F.struct("item", "item_words", "shifts", span.alias("span"))).alias("_found")))
+    maybe = staging.keep(found.withColumn("shifts", fits).where(F.size("shifts") > 0).groupBy("_key", "_hash")
+                         .agg(F.collect_list(F.struct("item", "item_words", "shifts", span.alias("span"))).alias("_found")), "candidates")
 
     def occurrences(c: Column) -> Column:
         starts = F.sequence(F.lit(0), F.size(c["item_words"]) - c["span"])
@@ -73,14 +94,20 @@ def find_passages(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
             lambda s: F.struct(c["item"]["item"].alias("item"), (shift + s).alias("start"), c["span"].alias("span")))
         return F.flatten(F.transform(c["shifts"], at))
 
-    out = docs.drop("n_words", "n_hit", "item_ids").withColumn("_hash", F.xxhash64(text))
-    out = out.join(found, out[key].eqNullSafe(found["_key"]) & (out["_hash"] == found["_hash"]), "left").drop("_key", "_hash")
-    out = out.withColumn("_words", words_of(F.col(text)))
-    out = out.withColumns({"n_words": F.size("_words").cast("long"), "_hits": F.when(
-        F.col("_found").isNotNull(), F.flatten(F.transform("_found", occurrences)))})
-    hit = F.array_distinct(F.flatten(F.transform("_hits", lambda h: F.sequence(h["start"], h["start"] + h["span"] - 1))))
-    names = F.array_sort(F.array_distinct(F.transform("_hits", lambda h: h["item"])))
-    return out.withColumns({
-        "n_hit": F.when(F.col("_hits").isNull(), 0).otherwise(F.size(hit)).cast("long"),
-        "item_ids": F.coalesce(names, F.array().cast("array<string>")),
-    }).drop("_words", "_found", "_hits")
+    def beside(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        left = left.withColumn("_own", F.xxhash64(text))
+        same = left[key].eqNullSafe(right["_key"]) & (left["_own"] == right["_hash"])
+        return left.join(right, same, how).drop("_own")
+
+    hits = beside(docs.select(key, text), maybe, "inner").withColumn("_words", words_of(F.col(text)))
+    hits = staging.keep(hits.select("_key", "_hash", "_words", "_found"), "compared")
+    hits = hits.select("_key", "_hash", F.flatten(F.transform("_found", occurrences)).alias("hits"))
+    hit = F.array_distinct(F.flatten(F.transform("hits", lambda h: F.sequence(h["start"], h["start"] + h["span"] - 1))))
+    names = F.array_sort(F.array_distinct(F.transform("hits", lambda h: h["item"])))
+    hits = staging.keep(hits.select("_key", "_hash", F.size(hit).alias("_hit"), names.alias("_names")), "hits")
+    hits = hits.where("_hit > 0").dropDuplicates(["_key", "_hash"])
+    return beside(docs.drop("n_words", "n_hit", "item_ids"), hits, "left").withColumns({
+        "n_words": F.size(cased_words(F.col(text))).cast("long"),
+        "n_hit": F.coalesce("_hit", F.lit(0)).cast("long"),
+        "item_ids": F.coalesce("_names", F.array().cast("array<string>")),
+    }).drop("_key", "_hash", "_hit", "_names")
