@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 # Accepted shapes: a zero-padded calendar date, and a zero-padded 24-hour time
 # with an optional fraction of a second (which is dropped).
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?\z"
 
 
 def strict_instant(date_text: Column | str, time_text: Column | str) -> Column:
