@@ -50,7 +50,7 @@ def test_journeys_match_brute_force(spark, sessions, orders, salted):
     c_rows = [(f"c{i}", u, "2023-09-01", t, 1.0, LOADED) for i, (u, t) in enumerate(orders)]
     s_df = current_sessions(spark.createDataFrame(s_rows, schemas.SESSION_SOURCES))
     c_df = current_conversions(spark.createDataFrame(c_rows, schemas.CONVERSIONS))
-    policy = skew.SkewPolicy(rows_per_salt=1, max_salts=3, min_key_rows=0) if salted else None
+    policy = skew.SkewPolicy(rows_per_salt=1, max_salts=3) if salted else None
     got = {(r["conversion_id"], r["session_id"]): r["conversion"]
            for r in build_customer_journeys(s_df, c_df, policy=policy).collect()}
     credit = {(r["conversion_id"], r["session_id"]): r["ihc"]

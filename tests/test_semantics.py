@@ -2,8 +2,7 @@
 
 import pytest
 
-from tables import (EXAMPLE_COSTS, EXAMPLE_ORDERS, EXAMPLE_SESSIONS, cost, order, session,
-                    write_tables)
+from tables import SHOP_COSTS, SHOP_ORDERS, SHOP_SESSIONS, cost, order, session, write_tables
 from touchcredit.jobs import analytics, core
 from touchcredit.plans import runs
 from touchcredit.sources.raw import RawTables
@@ -14,32 +13,32 @@ def by(df, *keys):
 
 
 @pytest.fixture
-def worked_example(spark, tmp_path):
-    return write_tables(spark, tmp_path, EXAMPLE_SESSIONS, EXAMPLE_ORDERS, EXAMPLE_COSTS)
-
-
-def test_worked_example_journeys(spark, worked_example):
-    rows = by(core.build_customer_journeys(spark, worked_example), "conversion_id", "session_id")
-    assert set(rows) == {("c1", "s1"), ("c1", "s2"), ("c2", "s4")}
-    assert [rows[("c1", s)]["conversion"] for s in ("s1", "s2")] == [0, 1]
-    assert rows[("c2", "s4")]["conversion"] == 1
-    assert rows[("c1", "s1")]["timestamp"] == "2023-09-01 10:00:00"
-
-
-def test_worked_example_report(spark, worked_example):
-    result = runs.attribution_run(spark, RawTables.read(spark, worked_example),
-                                  store_root=str(worked_example) + "/store")
-    rows = by(result.report, "channel_name")
-    email, search = rows[("Email",)], rows[("Search",)]
-    assert (email["cost"], email["ihc"], email["ihc_revenue"]) == (80.0, 1.5, 100.0)
-    assert (search["cost"], search["ihc"], search["ihc_revenue"]) == (20.0, 0.5, 50.0)
-    assert email["CPO"] == pytest.approx(80.0 / 1.5) and email["ROAS"] == 1.25
-    assert search["CPO"] == 40.0 and search["ROAS"] == 2.5
-    assert result.statistics == {"sessions_sent": 3, "journeys_sent": 2, "attribution_rows": 3,
-                                 "report_rows": 2}
-    text = open(result.csv_path).read().splitlines()
-    assert text[0] == "channel_name,date,cost,ihc,ihc_revenue,CPO,ROAS"
-    assert text[1].startswith("Email,2023-09-01,80.0,1.5,100.0,53.33333333333")
+def shop(spark, tmp_path):
+    return write_tables(spark, tmp_path, SHOP_SESSIONS, SHOP_ORDERS, SHOP_COSTS)
+
+
+def test_second_order_keeps_the_touches_of_the_first(spark, shop):
+    rows = by(core.build_customer_journeys(spark, shop), "conversion_id", "session_id")
+    assert {key: r["conversion"] for key, r in rows.items()} == {
+        ("tulips", "ana-mail"): 0, ("tulips", "ana-prices"): 1,
+        ("spade", "ana-mail"): 0, ("spade", "ana-prices"): 0, ("spade", "ana-return"): 1}
+
+
+def test_run_reports_spend_and_credit_by_session_day(spark, shop):
+    # Tulips give half each to two sessions, the spade a third each to three: 30 of revenue every time.
+    result = runs.attribution_run(spark, RawTables.read(spark, shop), store_root=f"{shop}/store")
+    got = {(r["date"][-2:], r["channel_name"]): [r[c] for c in ("cost", "ihc", "ihc_revenue", "CPO", "ROAS")]
+           for r in result.report.collect()}
+    expected = {("11", "Newsletter"): [0.0, 5 / 6, 60.0, 0.0, None],
+                ("11", "Price Comparison"): [2.0, 5 / 6, 60.0, 2.4, 30.0],
+                ("12", "Direct"): [0.0, 1 / 3, 30.0, 0.0, None],
+                ("12", "Price Comparison"): [3.0, 0.0, 0.0, None, 0.0]}
+    assert set(got) == set(expected)
+    for key, values in expected.items():
+        assert got[key] == [v if v is None else pytest.approx(v) for v in values], key
+    assert result.statistics == {"sessions_sent": 5, "journeys_sent": 2, "attribution_rows": 5, "report_rows": 4}
+    with open(result.csv_path) as f:
+        assert len(f.readlines()) == 1 + len(expected)
 
 
 def test_strict_instants(spark, tmp_path):
@@ -130,23 +129,47 @@ def test_validation_threshold(spark):
     assert [(r["conv_id"], r["ihc_sum"], r["sessions"]) for r in rows] == [("bad", 1.000002, 1)]
 
 
-def test_repeated_run_changes_nothing_and_restart_resumes(spark, worked_example):
-    raw = RawTables.read(spark, worked_example)
-    store = f"{worked_example}/store"
+def test_repeated_run_changes_nothing_and_restart_resumes(spark, shop):
+    raw = RawTables.read(spark, shop)
+    store = f"{shop}/store"
     first = sorted(map(tuple, runs.attribution_run(spark, raw, store_root=store).credit.collect()))
     again = sorted(map(tuple, runs.attribution_run(spark, raw, store_root=store).credit.collect()))
     assert first == again
     for step in runs.STEPS:
-        root, run_dir = f"{worked_example}/resume-{step}", f"{worked_example}/run-{step}"
+        root, run_dir = f"{shop}/resume-{step}", f"{shop}/run-{step}"
         with pytest.raises(runs.Interrupted):
             runs.attribution_run(spark, raw, store_root=root, run_dir=run_dir, stop_after=step)
         resumed = runs.attribution_run(spark, raw, store_root=root, run_dir=run_dir)
         assert sorted(map(tuple, resumed.credit.collect())) == first
 
 
+def test_run_folder_belongs_to_one_set_of_bounds(spark, shop):
+    raw = RawTables.read(spark, shop)
+    options = {"store_root": f"{shop}/store", "run_dir": f"{shop}/run"}
+    runs.attribution_run(spark, raw, start="2026-04-12", **options)
+    with pytest.raises(runs.OtherRun):
+        runs.attribution_run(spark, raw, start="2026-04-13", **options)
+
+
+def test_statistics_of_a_window_without_orders(spark, tmp_path):
+    # The stored credit is wrong on purpose: counting must not depend on it.
+    folder = write_tables(spark, tmp_path, SHOP_SESSIONS, SHOP_ORDERS, credit=[("old", "ben-prices", 0.7)])
+    assert tuple(core.run_statistics(spark, folder, start="2030-01-01").first()) == (0, 0, 0, 4)
+    assert tuple(core.run_statistics(spark, folder).first()) == (5, 2, 5, 4)
+
+
+def test_jobs_share_a_store_and_export_where_told(spark, shop):
+    store, path = f"{shop}/store", f"{shop}/out/report.csv"
+    core.write_attribution_results(spark, shop, store_root=store)
+    rows = by(core.export_channel_reporting(spark, shop, path=path, store_root=store), "date", "channel_name")
+    assert rows[("2026-04-12", "Direct")]["ihc"] == pytest.approx(1 / 3)
+    with open(path) as f:
+        assert len(f.readlines()) == 5
+
+
 def test_invalid_merged_credit_is_not_published(spark, tmp_path):
-    folder = write_tables(spark, tmp_path, EXAMPLE_SESSIONS, EXAMPLE_ORDERS, EXAMPLE_COSTS,
-                          credit=[("old", "s1", 0.7)])
+    folder = write_tables(spark, tmp_path, SHOP_SESSIONS, SHOP_ORDERS, SHOP_COSTS,
+                          credit=[("old", "ben-prices", 0.7)])
     raw = RawTables.read(spark, folder)
     with pytest.raises(runs.InvalidAttribution, match="old"):
         runs.attribution_run(spark, raw, store_root=f"{folder}/store")
@@ -200,6 +223,12 @@ def test_channel_name_variants(spark, tmp_path):
                    "Search\u00a0Brand": ("Search Brand", 1), "SEARCH BRAND ": ("Search Brand", 1)}
 
 
+def test_sharp_s_folds_to_double_s(spark):
+    from touchcredit.functions.names import fold_channel_name
+    names = spark.createDataFrame([("STRA\u1e9eE",), ("Stra\u00dfe",), ("strasse",)], "name string")
+    assert [r[0] for r in names.select(fold_channel_name("name")).distinct().collect()] == ["strasse"]
+
+
 def test_quarantine_and_orphans(spark, tmp_path):
     sessions = [session("ok", "u", "2023-09-01", "10:00:00", "X"),
                 session("bad", None, "2023-09-01", "25:00:00", None, holder=2)]
@@ -233,11 +262,11 @@ def test_csv_export_format(spark, tmp_path):
         write_single_csv(spark, df, path, ["date"])
 
 
-def test_run_with_scorer(spark, worked_example):
+def test_run_with_scorer(spark, shop):
     from touchcredit.operators.requests import equal_split_scorer
-    raw = RawTables.read(spark, worked_example)
-    equal = runs.attribution_run(spark, raw, store_root=f"{worked_example}/store-eq")
-    scored = runs.attribution_run(spark, raw, store_root=f"{worked_example}/store-sc", scorer=equal_split_scorer,
+    raw = RawTables.read(spark, shop)
+    equal = runs.attribution_run(spark, raw, store_root=f"{shop}/store-eq")
+    scored = runs.attribution_run(spark, raw, store_root=f"{shop}/store-sc", scorer=equal_split_scorer,
                                   max_journeys=1, max_sessions=200)
     assert sorted(map(tuple, scored.credit.collect())) == sorted(map(tuple, equal.credit.collect()))
 
@@ -246,6 +275,6 @@ def test_run_with_scorer(spark, worked_example):
         return 200, '{"statusCode":500,"partialFailureErrors":[],"value":[]}'
 
     with pytest.raises(runs.ScoringFailed, match="bad_status"):
-        runs.attribution_run(spark, raw, store_root=f"{worked_example}/store-bad", scorer=broken,
+        runs.attribution_run(spark, raw, store_root=f"{shop}/store-bad", scorer=broken,
                              backoff_seconds=0.0)
-    assert runs.Store(spark, f"{worked_example}/store-bad").credit.current_version() is None
+    assert runs.Store(spark, f"{shop}/store-bad").credit.current_version() is None

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from frames import assert_same_rows
-from touchcredit.jobs import analytics
+from touchcredit.jobs import analytics, core
 from touchcredit.operators import skew
-from touchcredit.operators.journeys import JourneyInputs, build_customer_journeys, equal_credit
+from touchcredit.operators.approximate import approx_distinct
+from touchcredit.operators.journeys import JourneyInputs, build_customer_journeys, compute_equal_attribution, equal_credit
 from touchcredit.plans.staging import CurrentTables
 from touchcredit.sources.raw import RawTables
 
@@ -20,7 +21,7 @@ def current(spark, sf01):
 
 
 def test_salted_join_equals_plain_join(spark, current):
-    forced = skew.SkewPolicy(rows_per_salt=50, max_salts=16, min_key_rows=0)
+    forced = skew.SkewPolicy(rows_per_salt=50, max_salts=16)
     hot = skew.find_hot_keys(current.sessions.where(F.col("event_ts").isNotNull()), "user_id", forced)
     assert "00000000-0000-0000-0000-000000000000" in hot.salts and len(hot.salts) > 1
     plain = build_customer_journeys(current.sessions, current.conversions, policy=skew.SkewPolicy(enabled=False))
@@ -32,13 +33,23 @@ def test_salted_join_equals_plain_join(spark, current):
     assert total == pytest.approx(inputs.summary(False).count())
 
 
-def test_small_inputs_skip_detection(spark, current):
-    assert skew.find_hot_keys(current.sessions, "user_id", skew.SkewPolicy(min_key_rows=10**9)).salts == {}
+def test_default_rule_splits_the_placeholder_visitor(spark, sf01, current):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    plain = compute_equal_attribution(current.sessions, current.conversions, policy=skew.SkewPolicy(enabled=False)).toPandas()
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        hot = skew.find_hot_keys(current.sessions, "user_id")
+        assert hot.salts["00000000-0000-0000-0000-000000000000"] > 1
+        assert len(hot.salts) < 64
+        assert_same_rows(core.compute_equal_attribution(spark, sf01), plain, ["conversion_id", "session_id"])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
-def test_hot_key_table_is_bounded(spark, current):
-    hot = skew.find_hot_keys(current.sessions, "user_id", skew.SkewPolicy(max_hot_keys=3, rows_per_salt=1, min_key_rows=0))
-    assert len(hot.salts) <= 3
+def test_distinct_counts_under_a_hundred_are_exact(spark):
+    users = spark.range(99 * 60_000).select((F.col("id") % 60_000).alias("channel"), F.col("id").cast("string").alias("user"))
+    counts = users.groupBy("channel").agg(approx_distinct("user").alias("users"))
+    assert counts.where("users <> 99").count() == 0
 
 
 def _exact_distinct(df, keys, col):
@@ -137,13 +148,14 @@ def test_equal_split_scorer_reproduces_equal_credit():
 
 
 def test_request_payloads_order_and_fields(spark, tmp_path):
-    from tables import EXAMPLE_ORDERS, EXAMPLE_SESSIONS, write_tables
+    from tables import SHOP_ORDERS, SHOP_SESSIONS, write_tables
     from touchcredit.jobs import scoring
-    folder = write_tables(spark, tmp_path, EXAMPLE_SESSIONS, EXAMPLE_ORDERS)
+    folder = write_tables(spark, tmp_path, SHOP_SESSIONS, SHOP_ORDERS)
     rows = scoring.request_payloads(spark, folder, max_journeys=1, max_sessions=200).orderBy("batch_no").collect()
     docs = [json.loads(r["payload"])["customer_journeys"] for r in rows]
     assert [[(e["conversion_id"], e["session_id"], e["conversion"]) for e in d] for d in docs] == [
-        [("c1", "s1", 0), ("c1", "s2", 1)], [("c2", "s4", 1)]]
+        [("spade", "ana-mail", 0), ("spade", "ana-prices", 0), ("spade", "ana-return", 1)],
+        [("tulips", "ana-mail", 0), ("tulips", "ana-prices", 1)]]
     assert list(docs[0][0]) == ["conversion_id", "session_id", "timestamp", "channel_label",
                                 "holder_engagement", "closer_engagement", "conversion", "impression_interaction"]
 
@@ -151,7 +163,7 @@ def test_request_payloads_order_and_fields(spark, tmp_path):
 def test_salted_credit_join_equals_plain(spark, sf01, current):
     from touchcredit.operators.reporting import session_credit
     credit = RawTables.read(spark, sf01).attribution
-    forced = skew.SkewPolicy(rows_per_salt=5, max_salts=8, min_key_rows=0)
+    forced = skew.SkewPolicy(rows_per_salt=5, max_salts=8)
     assert skew.find_hot_keys(credit, "conv_id", forced).salts
     plain = session_credit(credit, current.conversions, skew.SkewPolicy(enabled=False))
     salted = session_credit(credit, current.conversions, forced)

@@ -1,9 +1,9 @@
 """Approximate reach and quantiles, computed with mergeable sketches.
 
-Distinct visitors use Apache DataSketches HLL sketches (``hll_sketch_agg``):
-partial sketches merge across tasks, so no visitor list is ever shuffled.  At
-small counts the sketch keeps exact coupons; the estimate is then rounded,
-which makes counts under a few hundred exact.  Quantiles use Spark's
+Distinct visitors use Apache DataSketches theta sketches (``theta_sketch_agg``):
+partial sketches merge across tasks, so no visitor list is ever shuffled.  A
+sketch holds 64-bit hashes, and all of them up to several thousand visitors:
+such counts are exact.  Quantiles use Spark's
 Greenwald-Khanna ``percentile_approx`` with an accuracy of 10,000, a rank error
 of at most 1/10,000 of the values.
 """
@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from touchcredit.operators.journeys import JourneyInputs
 
-SKETCH_LG_K = 14          # 8 KB per sketch, relative error about 0.8 %
+SKETCH_LG_K = 13          # at most 128 KB per sketch, relative error about 1.1 %
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct(column: str) -> Column:
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), SKETCH_LG_K))
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(F.col(column), SKETCH_LG_K))
     return F.round(estimate.cast("double"), 0)
 
 

@@ -6,15 +6,14 @@ placeholder visitor can hold a third of all sessions; its task would then
 process a third of the data while the others idle, and every order of that
 visitor multiplies the work.
 
-The hot visitors are found with one aggregation (``user_id`` -> rows), of which
-only the ``max_hot_keys`` heaviest and the total reach the driver: a bounded
-result whatever the data size.  Each hot visitor gets ``salts`` buckets.  Its
+A visitor is hot if its rows alone would fill more than an average partition.
+One aggregation (``user_id`` -> rows) finds them, and fewer visitors than there
+are partitions can pass that test: a bounded result whatever the data size.  Each hot visitor gets ``salts`` buckets.  Its
 sessions are spread over the buckets by a hash of ``session_id`` (deterministic,
 so a retried task rebuilds exactly the same rows after an executor loss), and
 its orders are copied into every bucket.  Orders are few per visitor, so the
 copies are cheap, and the join output of a hot visitor is split over ``salts``
-tasks.  The hot-visitor table is broadcast; its size is bounded by
-``max_hot_keys``.
+tasks.  The hot-visitor table is broadcast.
 """
 
 from __future__ import annotations
@@ -34,19 +33,14 @@ _SALTS = "_salts"
 class SkewPolicy:
     """How hot keys are found and split.
 
-    ``rows_per_salt``: target rows of one key per bucket; ``None`` derives it
-    from the data as total rows / shuffle partitions (a key is hot when it
-    alone would fill more than an average partition).  ``max_salts`` caps the
-    copies of the small side (``None``: twice the shuffle partitions).
-    ``min_key_rows``: a key with fewer rows is never split, since one task
-    handles it easily; when the whole input is that small, detection is
-    skipped after a row count.
+    ``rows_per_salt``: rows of one key per bucket, and what a key may have
+    before it is split (``None``: total rows / shuffle partitions).
+    ``max_salts`` caps the copies of the small side (``None``: as many as
+    there are shuffle partitions).
     """
 
-    max_hot_keys: int = 1000
     rows_per_salt: int | None = None
     max_salts: int | None = None
-    min_key_rows: int = 100_000
     enabled: bool = True
 
 
@@ -65,24 +59,11 @@ def find_hot_keys(df: DataFrame, key: str, policy: SkewPolicy | None = None) ->
     policy = policy or SkewPolicy()
     if not policy.enabled:
         return HotKeys(key)
-    spark = df.sparkSession
-    if policy.min_key_rows > 0 and df.count() <= policy.min_key_rows:
-        return HotKeys(key)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    heaviest = counts.orderBy(F.col("n").desc(), F.col(key)).limit(policy.max_hot_keys)
-    total = counts.agg(F.sum("n").alias("n")).select(F.lit(None).cast(df.schema[key].dataType).alias(key), "n")
-    rows = heaviest.withColumn("_total", F.lit(False)).unionByName(
-        total.withColumn("_total", F.lit(True))).collect()
-    grand = next((r["n"] for r in rows if r["_total"]), 0) or 0
-    per_salt = max(policy.rows_per_salt or math.ceil(grand / max(1, partitions)), policy.min_key_rows, 1)
-    max_salts = policy.max_salts or 2 * partitions
-    salts = {}
-    for r in rows:
-        if r["_total"] or r["n"] <= per_salt:
-            continue
-        salts[r[key]] = int(min(max_salts, math.ceil(r["n"] / per_salt)))
-    return HotKeys(key, salts)
+    partitions = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    keyed = df.where(F.col(key).isNotNull())
+    per_salt = policy.rows_per_salt or max(1, math.ceil(keyed.count() / partitions))
+    hot = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > per_salt).collect()
+    return HotKeys(key, {r[key]: min(policy.max_salts or partitions, math.ceil(r["n"] / per_salt)) for r in hot})
 
 
 def spread(df: DataFrame, hot: HotKeys, by: str) -> DataFrame:
