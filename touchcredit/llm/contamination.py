@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 
 from touchcredit.llm.staging import Staging
 
-# Runs of characters other than ASCII ones that are no digit or letter.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# ASCII characters that are no digit or letter separate words.
+BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOW = 13
 
 
 def cased_words(text: Column) -> Column:
-    """Words of a text as they are written; a null text has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
+    """Words of a text as they are written; a null text has none.
+
+    Splitting takes a small part of the time that extracting every word does.
+    """
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), BETWEEN), "")
 
 
 def lowered(text: Column) -> Column:
