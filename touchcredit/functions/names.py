@@ -11,5 +11,5 @@ def fold_channel_name(name: Column | str) -> Column:
     """White space runs become one plain space, ends are trimmed, case is folded."""
     c = F.col(name) if isinstance(name, str) else name
     spaced = F.regexp_replace(c, _WHITE_SPACE, " ")
-    # Lower case first: only a small sharp s has "SS" as its upper case.
-    return F.lower(F.upper(F.lower(F.trim(spaced))))
+    # Lower case keeps the sharp s and the final sigma; folded case has "ss" and the plain sigma.
+    return F.translate(F.replace(F.lower(F.trim(spaced)), F.lit("\u00df"), F.lit("ss")), "\u03c2", "\u03c3")
