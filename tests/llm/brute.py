@@ -1,7 +1,9 @@
 """Plain restatements of what the operators return, for small inputs."""
 
 import re
+from collections import Counter
 from itertools import combinations
+from math import log
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ITEM_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -56,3 +58,17 @@ def components(texts):
             low, high = sorted((part[a], part[b]))
             part = {k: low if p == high else p for k, p in part.items()}
     return {k: (len(sets[k]), p) for k, p in part.items()}
+
+
+def entropy(texts, targets, weight=10):
+    """Number of words and mean loss under both models, for a dict of texts by id."""
+    words = {k: WORD.findall((t or "").translate(LOWER)) for k, t in texts.items()}
+    vocabulary, out = {w for own in words.values() for w in own}, {k: [len(own)] for k, own in words.items()}
+    for members in (texts, targets):
+        single = Counter(w for k in members for w in words[k])
+        both = Counter(p for k in members for p in zip(words[k], words[k][1:]))
+        for k, own in words.items():
+            chance = [(single[w] + 1) / (single.total() + len(vocabulary)) for w in own]
+            losses = [-log((both[a, b] + weight * c) / ((single[a] if a else 0) + weight)) for a, b, c in zip([None, *own], own, chance)]
+            out[k].append(sum(losses) / len(own) if own else None)
+    return out
