@@ -28,9 +28,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of similar ones.
 
+    Documents are similar if their sets of runs of five words agree to 80 %.
     Of rows with the same id and text one stays.  Rows without an id stay.
     """
-    groups = link_similar(docs)
+    groups = link_similar(docs, size=5, percent=80)
     gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
     kept = docs.join(gone, "doc_id", "left_anti").withColumn("_hash", F.xxhash64("text"))
     return kept.dropDuplicates(["doc_id", "_hash"]).select(docs.columns)
