@@ -38,17 +38,20 @@ def format_preferences(turns: DataFrame, pair: str = "pair_id", side: str = "sid
     """One row per pair with ``prompt``, ``n_prompt_turns`` and, for each side, its
     completion and the spans of it that count (``chosen``, ``chosen_spans``, ...).
 
-    ``side`` is ``chosen`` or ``rejected``; other rows and ones without a pair or
-    a turn number are left out.  Of turns that share a number the smallest role
-    and text stands.  A null role reads ``user``, a null text as empty.  A pair
-    that lacks a side gets null for it and an empty prompt; equal conversations
-    are all prompt, with empty completions.  Spans count code points.
+    ``side`` is ``chosen`` or ``rejected``; other rows and ones without a pair are
+    left out.  Every distinct turn stays, in the order of turn numbers, with
+    unnumbered turns last; turns that share a number are ordered by role and
+    text.  The sides are compared position by position.  A null role reads
+    ``user``, a null text as empty.  A pair that lacks a side gets null for it
+    and an empty prompt; equal conversations are all prompt, with empty
+    completions.  Spans count code points.
     """
-    said = F.struct(F.coalesce(F.col(role), F.lit("user")).alias("role"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    rows = (turns.where(F.col(side).isin(*SIDES) & F.col(pair).isNotNull() & F.col(turn).isNotNull())
-            .groupBy(F.col(pair).alias("pair_id"), F.col(turn).alias("turn"))
-            .agg(*[F.min(F.when(F.col(side) == s, said)).alias(s) for s in SIDES]))
-    pairs = rows.groupBy("pair_id").agg(F.array_sort(F.collect_list(F.struct("turn", *SIDES))).alias("turns"))
+    said = F.struct(F.col(turn).isNull().alias("unnumbered"), F.col(turn).alias("turn"),
+                    F.coalesce(F.col(role), F.lit("user")).alias("role"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    pairs = (turns.where(F.col(side).isin(*SIDES) & F.col(pair).isNotNull()).groupBy(F.col(pair).alias("pair_id"))
+             .agg(*[F.array_sort(F.collect_set(F.when(F.col(side) == s, said))).alias(s) for s in SIDES]))
+    own = [F.transform(s, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))) for s in SIDES]
+    pairs = pairs.select("pair_id", F.zip_with(*own, lambda a, b: F.struct(a.alias(SIDES[0]), b.alias(SIDES[1]))).alias("turns"))
     differs = F.transform("turns", lambda t: ~t["chosen"].eqNullSafe(t["rejected"]))
     first = F.array_position(differs, F.lit(True)).cast("int")
     pairs = pairs.withColumn("n_prompt_turns", F.when(first == 0, F.size("turns")).otherwise(first - 1))
