@@ -85,25 +85,30 @@ def fit_non_negative(toxic: list[np.ndarray], mixed: list[np.ndarray], prior: fl
     return ToxicityModel(float(bias), kept, w)
 
 
+def training_sample(texts: DataFrame, text: str, toxic: str, key: str, toxic_share: float, mixed_share: float) -> DataFrame:
+    """``data`` of the drawn rows, and whether they serve as ``confirmed`` toxic and as ``unlabelled`` text.
+
+    The draw goes by key and text: it is repeatable, and copies of a text are drawn one by one.
+    """
+    drawn = lambda seed, share: F.pmod(F.xxhash64(F.col(key), F.col(text), F.lit(seed)), F.lit(1_000_000)) / 1e6 < share
+    return texts.select(F.encode(F.col(text), "utf-8").alias("data"), ((F.col(toxic) == 1) & drawn(1, toxic_share)).alias("confirmed"),
+                        drawn(2, mixed_share).alias("unlabelled")).where("confirmed OR unlabelled")
+
+
 def train_toxicity(texts: DataFrame, text: str = "text", toxic: str = "toxic", max_toxic: int = 3000,
-                   max_mixed: int = 6000) -> ToxicityModel:
+                   max_mixed: int = 6000, key: str = "doc_id") -> ToxicityModel:
     """Trains on ``texts``, where column ``toxic`` is 1 for confirmed toxic texts.
 
     All rows serve as unlabelled text.  The prior is the share of 1 among the
     rows with a label.  Training reads about ``max_toxic`` and ``max_mixed``
-    texts at most, drawn by a hash of the text, in one task.
+    texts at most, drawn by a hash of ``key`` and text, in one task.
     """
     counts = texts.agg(F.count_if(F.col(toxic) == 1).alias("toxic"), F.count(toxic).alias("labelled"),
                        F.count(F.lit(1)).alias("n")).first()
     if not counts["toxic"]:
         return ToxicityModel(float(np.log(1e-4)), np.zeros(0, np.int64), np.zeros(0))
     prior = counts["toxic"] / counts["labelled"]
-    draw = F.pmod(F.xxhash64(F.col(text), F.lit(1)), F.lit(1_000_000)) / 1e6
-    picked = texts.select(
-        F.encode(F.col(text), "utf-8").alias("data"),
-        ((F.col(toxic) == 1) & (draw < max_toxic / counts["toxic"])).alias("confirmed"),
-        (F.pmod(F.xxhash64(F.col(text), F.lit(2)), F.lit(1_000_000)) / 1e6 < max_mixed / counts["n"]).alias("unlabelled"),
-    ).where("confirmed OR unlabelled")
+    picked = training_sample(texts, text, toxic, key, max_toxic / counts["toxic"], max_mixed / counts["n"])
 
     def train(rows: pd.DataFrame) -> pd.DataFrame:
         features = [text_features(x) for x in rows["data"]]
