@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 
 from touchcredit.llm.contamination import find_passages
 from touchcredit.llm.cross_entropy import score_against_target
+from touchcredit.llm.filter_audit import filter_orders, repeats_earlier
 from touchcredit.llm.piece_spans import decode_pieces, encode_pieces
 from touchcredit.llm.quality import judge_quality
 from touchcredit.llm.secret_scan import RULES, find_secrets, span_list
+from touchcredit.llm.sharding import read_shards, write_shards
 from touchcredit.llm.similar import link_similar
 from touchcredit.llm.staging import Staging
+from touchcredit.llm.term_matrix import row_totals, term_matrix
 from touchcredit.llm.token_codes import document_starts, read_token_shards, write_token_shards
 from touchcredit.llm.toxicity import toxicity_score, train_toxicity
+from touchcredit.llm.whitening import fit_whitening, of_usual_length, on_grid, whitened
 
 TOXIC_FROM = 0.3
 BASE_SECRETS = ("assign", "access", "hex")
@@ -105,3 +109,45 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = _table(spark, tables_dir, "documents").select("doc_id", encode_pieces(F.col("text"), model)["ids"].alias("ids"))
     return pieces.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
                          F.sha2(decode_pieces(F.col("ids"), model), 256).alias("decoded_sha256"))
+
+
+def embedding_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding, one row each.
+
+    Embeddings that are null or empty, hold an entry that is no number, or
+    have another length than most are left out.
+    """
+    vectors = of_usual_length(_table(spark, tables_dir, "embeddings").select("vec_id", on_grid(F.col("embedding")).alias("x")), "x")
+    model = fit_whitening(vectors)
+    found = vectors.select("vec_id", whitened(F.col("x"), model).alias("w")).select("vec_id", "w.deviation", F.posexplode("w.values").alias("k", "whitened"))
+    explained = F.array(*map(F.lit, model.explained())).cast("array<double>")
+    return found.select("vec_id", (F.col("k") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                        F.get(explained, F.col("k")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def document_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each language in every order.
+
+    A: fewer than 200 words.  B: under half of the words are distinct.  C: more
+    than 3 % capital letters.  D: markup characters.  E: a copy of an earlier text.
+    """
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, tables_dir, "documents").select(
+        "doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "text", F.unhex(F.md5(text)).alias("digest"),
+        (100 * F.regexp_count(text, F.lit("[A-Z]")) > 3 * F.length(text)).alias("capitals"), text.rlike("[#$%&*|]").alias("markup"))
+    facts = Staging(spark, "audit").keep(row_totals(term_matrix(docs)).select("document.*", "n_words", "n_distinct"), "facts")
+    labels = _table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    facts = repeats_earlier(facts, "doc_id", "digest", "copy").join(labels, "doc_id", "left")
+    filters = {"A": F.col("n_words") < 200, "B": 100 * F.col("n_distinct") < 50 * F.col("n_words"), "C": F.col("capitals"), "D": F.col("markup"), "E": F.col("copy")}
+    return filter_orders(facts, F.col("lang"), filters, F.col("quality") == 1, F.col("toxic") == 1)
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in 16 shuffled shards of equal length, with digests of what was read back from them."""
+    docs, path = _table(spark, tables_dir, "documents"), Staging(spark, "shards").path("documents")
+    size = lambda text: F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
+    write_shards(docs, path, size(F.col("text")), shards=16)
+    text = F.col("record.text")
+    return read_shards(docs, path).select(
+        "record.doc_id", size(text).alias("size"), F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
