@@ -9,6 +9,7 @@ from touchcredit.operators import approximate as A
 from touchcredit.operators import journey_analytics as JA
 from touchcredit.operators import quality as Q
 from touchcredit.operators.journeys import JourneyInputs
+from touchcredit.operators.markov import markov_credit
 from touchcredit.operators.reporting import channel_report, top_channel_days_by_roas as _top_roas, totals_by
 from touchcredit.plans.staging import CurrentTables, stage
 from touchcredit.session import apply_job_conf, new_workspace
@@ -229,3 +230,9 @@ def report_change_by_run(spark: SparkSession, tables_dir: str, start=None, end=N
     before = channel_report(cur.sessions, cur.costs, raw.attribution, cur.conversions)
     after = channel_report(cur.sessions, cur.costs, merged, cur.conversions)
     return report_change(before, after)
+
+
+def markov_channel_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders shared out by what would be lost without each channel, judged by visitors' paths."""
+    _, cur = _context(spark, tables_dir)
+    return markov_credit(cur.sessions, cur.conversions, new_workspace(spark, "markov"))
