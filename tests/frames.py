@@ -1,25 +1,28 @@
 """Comparison of Spark results with DuckDB results, row sets with float tolerance."""
 
 import math
+import os
 
 import duckdb
 import numpy as np
 import pandas as pd
 
 TABLES = ["session_sources", "conversions", "session_costs", "attribution_customer_journey",
-          "scorer_responses"]
+          "scorer_responses", "scorer_requests", "scorer_rechecks"]
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
+        if not os.path.exists(f"{tables_dir}/{t}.parquet"):
+            continue  # tests write only the tables they need
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con.sql(sql).df()
 
 
 def _cell(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchcredit.operators import accounts
 from touchcredit.operators import approximate as A
 from touchcredit.operators import journey_analytics as JA
 from touchcredit.operators import quality as Q
@@ -236,3 +237,23 @@ def markov_channel_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders shared out by what would be lost without each channel, judged by visitors' paths."""
     _, cur = _context(spark, tables_dir)
     return markov_credit(cur.sessions, cur.conversions, new_workspace(spark, "markov"))
+
+
+def acquisition_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost and revenue of visitors by the channel that won them and the month."""
+    _, cur = _context(spark, tables_dir)
+    return accounts.acquisition_cohorts(cur.sessions, cur.conversions, cur.costs)
+
+
+def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All order revenue by day: what the report credits, and what it misses or overstates, by cause."""
+    apply_job_conf(spark)
+    raw = RawTables.read(spark, tables_dir)
+    cur = CurrentTables.staged(spark, raw, new_workspace(spark, "current"))
+    return accounts.revenue_reconciliation(cur.sessions, cur.conversions, raw.attribution)
+
+
+def duplicate_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions recorded under several ids, which take credit and spend more than once."""
+    _, cur = _context(spark, tables_dir)
+    return accounts.duplicate_sessions(cur.sessions, cur.costs)

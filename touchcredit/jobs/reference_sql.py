@@ -376,6 +376,148 @@ SELECT s.channel_name, count(*) AS rows, sum(z.ihc) AS scored_ihc, sum(1.0::DOUB
 FROM sized z JOIN cur_sessions s USING (session_id) GROUP BY s.channel_name"""
 
 # Every exact job with a statement of its result.
+_EQUAL = "equal AS (SELECT conv_id, session_id, 1.0::DOUBLE / n AS ihc FROM journeys)"
+
+# Journey rows in the payloads that can be read.
+_SENT = r"""
+readable AS (SELECT batch_id, run_id, sent_at, payload FROM scorer_requests WHERE json_valid(payload)),
+sent AS (
+  SELECT q.batch_id, q.run_id, q.sent_at, e.value AS element,
+         e.value ->> 'conversion_id' AS conversion_id, e.value ->> 'session_id' AS session_id
+  FROM readable q, json_each(json_extract(q.payload, '$.customer_journeys')) e)"""
+
+RESEND_UNSCORED_REQUESTS_SQL = f"""WITH {_OUTCOMES}, {_SENT},
+due AS (
+  SELECT *, max(struct_pack(s := sent_at, b := batch_id)) OVER (PARTITION BY conversion_id) AS newest FROM sent
+  WHERE conversion_id NOT IN (SELECT e.conversion_id FROM entries e JOIN runs r USING (run_id)
+                              WHERE r.failed_batches = 0 AND e.conversion_id IS NOT NULL))
+SELECT batch_id, conversion_id, session_id, element ->> 'timestamp' AS timestamp, element ->> 'channel_label' AS channel_label,
+       (element ->> 'holder_engagement')::BIGINT AS holder_engagement, (element ->> 'closer_engagement')::BIGINT AS closer_engagement,
+       (element ->> 'conversion')::BIGINT AS conversion, (element ->> 'impression_interaction')::BIGINT AS impression_interaction
+FROM due WHERE newest.b = batch_id"""
+
+SENT_VS_SCORED_JOURNEYS_SQL = f"""WITH {_OUTCOMES}, {_SENT},
+sides AS (
+  SELECT DISTINCT batch_id, conversion_id, session_id, 1 AS sent, 0 AS scored FROM sent
+  WHERE batch_id IN (SELECT batch_id FROM judged WHERE outcome = 'ok')
+  UNION ALL
+  SELECT DISTINCT batch_id, conversion_id, session_id, 0, 1 FROM entries WHERE batch_id IN (SELECT batch_id FROM readable)),
+sessions AS (
+  SELECT batch_id, conversion_id, session_id, sum(sent) AS sent, sum(scored) AS scored FROM sides
+  WHERE conversion_id IS NOT NULL AND session_id IS NOT NULL GROUP BY ALL)
+SELECT s.batch_id, s.conversion_id, any_value(r.run_id) AS run_id, sum(s.sent)::BIGINT AS sent, sum(s.scored)::BIGINT AS scored,
+       count(*) FILTER (WHERE s.scored = 0) AS missing, count(*) FILTER (WHERE s.sent = 0) AS unsent
+FROM sessions s JOIN readable r USING (batch_id) GROUP BY s.batch_id, s.conversion_id HAVING missing + unsent > 0"""
+
+SCORED_CREDIT_DRIFT_SQL = f"""WITH {_OUTCOMES},
+times AS (
+  SELECT run_id, min(moment) AS moment FROM (SELECT run_id, requested_at AS moment FROM scorer_responses
+                                     UNION ALL SELECT run_id, scored_at FROM scorer_rechecks) GROUP BY run_id),
+shares AS (
+  SELECT conversion_id, run_id, session_id, sum(coalesce(ihc, 0)) AS share
+  FROM (SELECT run_id, conversion_id, session_id, ihc FROM entries
+        UNION ALL SELECT run_id, conversion_id, session_id, ihc FROM scorer_rechecks)
+  WHERE conversion_id IS NOT NULL AND session_id IS NOT NULL GROUP BY ALL),
+own_runs AS (
+  SELECT conversion_id, run_id, row_number() OVER (PARTITION BY conversion_id ORDER BY moment, run_id) AS step,
+         count(*) OVER (PARTITION BY conversion_id) AS runs
+  FROM (SELECT DISTINCT conversion_id, run_id FROM shares) JOIN times USING (run_id)),
+grid AS (
+  SELECT r.conversion_id, r.runs, r.step, k.session_id, coalesce(s.share, 0) AS share, s.share IS NOT NULL AS present
+  FROM own_runs r JOIN (SELECT DISTINCT conversion_id, session_id FROM shares) k USING (conversion_id)
+  LEFT JOIN shares s ON s.conversion_id = r.conversion_id AND s.run_id = r.run_id AND s.session_id = k.session_id),
+moves AS (
+  SELECT b.conversion_id, b.runs, b.step AS later, a.step AS earlier, sum(abs(b.share - a.share)) / 2 AS move
+  FROM grid a JOIN grid b ON a.conversion_id = b.conversion_id AND a.session_id = b.session_id AND a.step < b.step GROUP BY ALL)
+SELECT m.conversion_id, m.runs, max(move) FILTER (WHERE later = earlier + 1) AS max_move,
+       max(move) FILTER (WHERE earlier = 1 AND later = m.runs) AS net_move, any_value(g.same) AS same_sessions
+FROM moves m JOIN (SELECT conversion_id, bool_and(present) AS same FROM grid GROUP BY conversion_id) g USING (conversion_id)
+GROUP BY m.conversion_id, m.runs"""
+
+SCORING_BACKLOG_SQL = f"""WITH RECURSIVE {_CURRENT}, {_PAIRS},
+own AS (SELECT conv_id, count(*) AS sessions, list(session_id ORDER BY session_id) AS ids FROM journeys GROUP BY conv_id),
+stored AS (SELECT conv_id, sum(ihc) AS total, list(session_id ORDER BY session_id) AS ids FROM attribution_customer_journey GROUP BY conv_id),
+due AS (
+  SELECT o.conv_id AS conversion_id, o.sessions,
+         CASE WHEN s.conv_id IS NULL THEN 'new' WHEN s.ids <> o.ids THEN 'changed' WHEN abs(s.total - 1) > 1e-6 THEN 'invalid' END AS reason
+  FROM own o LEFT JOIN stored s USING (conv_id)),
+line AS (SELECT *, row_number() OVER (ORDER BY conversion_id) AS place FROM due WHERE reason IS NOT NULL AND sessions <= 200),
+packed AS (
+  SELECT place, conversion_id, 0 AS batch_no, 1 AS journeys, sessions AS filled FROM line WHERE place = 1
+  UNION ALL
+  SELECT n.place, n.conversion_id, p.batch_no + CASE WHEN fits THEN 0 ELSE 1 END,
+         CASE WHEN fits THEN p.journeys + 1 ELSE 1 END, CASE WHEN fits THEN p.filled + n.sessions ELSE n.sessions END
+  FROM (SELECT p.*, l.sessions AS following, p.journeys < 100 AND p.filled + l.sessions <= 200 AS fits
+        FROM packed p JOIN line l ON l.place = p.place + 1) p JOIN line n ON n.place = p.place + 1)
+SELECT conversion_id, reason, sessions, p.batch_no::BIGINT AS batch_no
+FROM due LEFT JOIN packed p USING (conversion_id) WHERE reason IS NOT NULL"""
+
+SCORED_REPORT_ON_KEPT_STORE_SQL = f"""WITH {_CURRENT}, {_PAIRS}, {_EQUAL}, {_OUTCOMES}, {_LATEST_SCORED},
+replayed AS (
+  SELECT * FROM equal WHERE conv_id NOT IN (SELECT conv_id FROM scored)
+  UNION ALL SELECT conv_id, session_id, ihc FROM scored),
+wrong AS (SELECT conv_id FROM replayed GROUP BY conv_id HAVING abs(sum(ihc) - 1) > 1e-6),
+store AS (
+  SELECT * FROM replayed WHERE NOT EXISTS (FROM wrong)
+  UNION ALL SELECT * FROM equal WHERE EXISTS (FROM wrong)), {_REPORT.replace("attribution_customer_journey", "store")}
+SELECT channel_name, date, cost, ihc, ihc_revenue, {_RATIOS} FROM report"""
+
+
+def _equal_report(loaded: str) -> str:
+    """The report after an equal split of the records that meet the condition ``loaded``."""
+    sql = f"WITH {_CURRENT}, {_PAIRS}, {_EQUAL}, {_REPORT.replace('attribution_customer_journey', 'equal')} SELECT * FROM report"
+    for table in ("session_sources", "conversions", "session_costs"):
+        sql = sql.replace(f"FROM {table})", f"FROM {table} WHERE {loaded})")
+    return sql
+
+
+_APART = " OR ".join(f"abs(n.{m} - o.{m}) > 1e-9 * greatest(abs(n.{m}), abs(o.{m}))" for m in ("cost", "ihc", "ihc_revenue"))
+
+INCREMENTAL_REPORT_REFRESH_SQL = f"""WITH
+old AS ({_equal_report("loaded_at <= TIMESTAMPTZ '2026-05-25 00:00:00+00'")}),
+new AS ({_equal_report("true")})
+SELECT * FROM (
+  SELECT CASE WHEN n.date IS NULL THEN o.channel_name ELSE n.channel_name END AS channel_name, coalesce(n.date, o.date) AS date,
+         CASE WHEN o.date IS NULL THEN 'added' WHEN n.date IS NULL THEN 'removed' WHEN {_APART} THEN 'changed' END AS change,
+         o.cost AS old_cost, n.cost AS new_cost, o.ihc AS old_ihc, n.ihc AS new_ihc,
+         o.ihc_revenue AS old_ihc_revenue, n.ihc_revenue AS new_ihc_revenue
+  FROM old o FULL JOIN new n ON o.channel_name IS NOT DISTINCT FROM n.channel_name AND o.date = n.date)
+WHERE change IS NOT NULL"""
+
+ACQUISITION_COHORTS_SQL = f"""WITH {_CURRENT},
+won AS (
+  SELECT user_id, channel_name, event_ts FROM cur_sessions WHERE user_id IS NOT NULL AND event_ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY event_ts, session_id) = 1)
+SELECT channel_name, strftime(event_ts, '%Y-%m') AS month, count(*) AS visitors,
+       count(*) FILTER (WHERE b.orders > 0) AS buyers, coalesce(sum(b.orders), 0)::BIGINT AS orders,
+       coalesce(sum(b.revenue), 0.0) AS revenue, coalesce(sum(k.cost), 0.0) AS cost
+FROM won
+LEFT JOIN (SELECT c.user_id, count(*) AS orders, sum(c.revenue) AS revenue FROM cur_conversions c JOIN won w
+           ON w.user_id = c.user_id AND c.conv_ts > w.event_ts GROUP BY c.user_id) b USING (user_id)
+LEFT JOIN (SELECT user_id, sum(cost) AS cost FROM cur_sessions JOIN cur_costs USING (session_id) GROUP BY user_id) k USING (user_id)
+GROUP BY ALL"""
+
+REVENUE_RECONCILIATION_SQL = f"""WITH {_CURRENT}, {_PAIRS},
+orders AS (
+  SELECT c.conv_date, coalesce(c.revenue, 0.0) AS revenue,
+         (SELECT count(*) FROM attribution_customer_journey a WHERE a.conv_id = c.conv_id) AS stored,
+         coalesce((SELECT sum(ihc) FROM attribution_customer_journey a JOIN cur_sessions s USING (session_id) WHERE a.conv_id = c.conv_id), 0.0) AS share,
+         c.conv_id IN (SELECT conv_id FROM journeys) AS journey,
+         c.conv_id IN (SELECT conv_id FROM attribution_customer_journey a ANTI JOIN cur_sessions s USING (session_id)) AS lost
+  FROM cur_conversions c)
+SELECT conv_date, CASE WHEN abs(share - 1) <= 1e-6 THEN 'credited' WHEN stored = 0 AND NOT journey THEN 'no_journey'
+                       WHEN stored = 0 THEN 'not_scored' WHEN lost THEN 'lost_session' ELSE 'wrong_sum' END AS status,
+       count(*) AS orders, sum(revenue) AS revenue, sum(share * revenue) AS credited_revenue
+FROM orders GROUP BY ALL"""
+
+DUPLICATE_SESSIONS_SQL = f"""WITH {_CURRENT},
+copies AS (
+  SELECT a.session_id, min(b.session_id) AS kept_session_id, count(*) AS copies
+  FROM cur_sessions a JOIN cur_sessions b
+    ON a.user_id = b.user_id AND a.event_ts = b.event_ts AND a.channel_name IS NOT DISTINCT FROM b.channel_name
+  GROUP BY a.session_id HAVING count(*) > 1)
+SELECT c.*, coalesce(k.cost, 0.0) AS cost FROM copies c LEFT JOIN cur_costs k USING (session_id)"""
+
 BY_JOB = {
     "load_session_sources": LOAD_SESSION_SOURCES_SQL,
     "load_conversions": LOAD_CONVERSIONS_SQL,
@@ -420,6 +562,15 @@ BY_JOB = {
     "replay_scoring_runs": REPLAY_SCORING_RUNS_SQL,
     "scored_attribution_run": SCORED_ATTRIBUTION_RUN_SQL,
     "scored_vs_equal_by_channel": SCORED_VS_EQUAL_BY_CHANNEL_SQL,
+    "resend_unscored_requests": RESEND_UNSCORED_REQUESTS_SQL,
+    "sent_vs_scored_journeys": SENT_VS_SCORED_JOURNEYS_SQL,
+    "scored_credit_drift": SCORED_CREDIT_DRIFT_SQL,
+    "scoring_backlog": SCORING_BACKLOG_SQL,
+    "scored_report_on_kept_store": SCORED_REPORT_ON_KEPT_STORE_SQL,
+    "incremental_report_refresh": INCREMENTAL_REPORT_REFRESH_SQL,
+    "acquisition_cohorts": ACQUISITION_COHORTS_SQL,
+    "revenue_reconciliation": REVENUE_RECONCILIATION_SQL,
+    "duplicate_sessions": DUPLICATE_SESSIONS_SQL,
 }
 
 # Orders whose merged credit would not sum to 1: a whole run must refuse to publish.

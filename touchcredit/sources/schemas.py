@@ -48,6 +48,35 @@ SCORER_RESPONSES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+SCORER_REQUESTS = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("run_id", T.StringType()),
+    T.StructField("sent_at", T.TimestampType()),
+    T.StructField("payload", T.StringType()),
+])
+
+SCORER_RECHECKS = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    T.StructField("scored_at", T.TimestampType()),
+    T.StructField("conversion_id", T.StringType()),
+    T.StructField("session_id", T.StringType()),
+    T.StructField("ihc", T.DoubleType()),
+])
+
+# Document of a request: the journey rows of one batch, in order.
+REQUEST_PAYLOAD = T.StructType([
+    T.StructField("customer_journeys", T.ArrayType(T.StructType([
+        T.StructField("conversion_id", T.StringType()),
+        T.StructField("session_id", T.StringType()),
+        T.StructField("timestamp", T.StringType()),
+        T.StructField("channel_label", T.StringType()),
+        T.StructField("holder_engagement", T.LongType()),
+        T.StructField("closer_engagement", T.LongType()),
+        T.StructField("conversion", T.LongType()),
+        T.StructField("impression_interaction", T.LongType()),
+    ]))),
+])
+
 # Body of a scorer response.  Entries of ``value`` may carry more fields; only
 # these three are read.  ``partialFailureErrors`` elements are kept as raw text.
 SCORER_BODY = T.StructType([
@@ -66,6 +95,8 @@ RAW_TABLES = {
     "session_costs": SESSION_COSTS,
     "attribution_customer_journey": ATTRIBUTION,
     "scorer_responses": SCORER_RESPONSES,
+    "scorer_requests": SCORER_REQUESTS,
+    "scorer_rechecks": SCORER_RECHECKS,
 }
 
 # Declared table keys and required columns.  Parquet enforces neither, so
