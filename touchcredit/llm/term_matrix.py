@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from touchcredit.llm.staging import Staging
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 PART_WORDS = 500_000
 
 
@@ -55,6 +55,15 @@ def count_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa
     return np.searchsorted(cells, np.arange(len(texts) + 1) * width), cells % width, counts, coded.dictionary
 
 
+def _one_list(values: pa.Array | np.ndarray) -> pa.ListArray:
+    """A column of one row that holds all ``values``."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values if isinstance(values, pa.Array) else pa.array(values))
+
+
+def _objects(words: pa.Array) -> np.ndarray:
+    return words.to_numpy(zero_copy_only=False)
+
+
 def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """``batch`` in pieces of about ``BLOCK_BYTES`` of text."""
     block = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)) // BLOCK_BYTES
@@ -67,15 +76,13 @@ def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     number = TaskContext.get().partitionId() << 32
     for piece in (p for batch in batches if len(batch) for p in _pieces(batch)):
         starts, terms, counts, words = count_terms(piece["text"])
-        hashes = np.fromiter(map(crc32, words.cast("binary").to_pylist()), np.int64, len(words))
+        hashes = np.fromiter(map(crc32, _objects(words.cast("binary"))), np.int64, len(words))
         order = np.argsort(hashes, kind="stable")
         place = np.empty_like(order)
         place[order] = np.arange(len(order))
-        documents = pa.ListArray.from_arrays(pa.array([0, len(piece)], pa.int32()), pa.concat_arrays([piece["document"]]))
-        lists = {"starts": starts.astype(np.int32), "terms": place[terms], "counts": counts.astype(np.int32), "hashes": hashes[order]}
-        yield pa.RecordBatch.from_pydict({
-            "block": pa.array([number]), "documents": documents, **{k: pa.array([v]) for k, v in lists.items()},
-            "words": pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words.take(pa.array(order)))})
+        lists = {"documents": pa.concat_arrays([piece["document"]]), "starts": starts.astype(np.int32), "terms": place[terms],
+                 "counts": counts.astype(np.int32), "hashes": hashes[order], "words": words.take(pa.array(order))}
+        yield pa.RecordBatch.from_pydict({"block": pa.array([number]), **{k: _one_list(v) for k, v in lists.items()}})
         number += 1
 
 
@@ -97,7 +104,7 @@ def _dictionary_parts(blocks: DataFrame, parts: int) -> DataFrame:
             for part, words in zip(batch["part"].to_pylist(), batch["words"]):
                 if part != now:
                     now, known = part, {}
-                first, words = len(known), words.as_py()
+                first, words = len(known), _objects(words.values)
                 terms.append([known.setdefault(w, len(known)) for w in words])
                 firsts.append(first)
                 new.append([w for w, t in zip(words, terms[-1]) if t >= first])
@@ -130,7 +137,7 @@ def term_matrix(texts: DataFrame, text: str = "text") -> TermMatrix:
         own = own.sort_by("part")
         known = [starts[p] + t.values.to_numpy() for p, t in zip(own["part"].to_pylist(), own["terms"])]
         terms = np.concatenate([np.zeros(0, np.int64), *known])[block["terms"].combine_chunks().flatten().to_numpy()]
-        return block.set_column(block.schema.get_field_index("terms"), "terms", pa.array([terms]))
+        return block.set_column(block.schema.get_field_index("terms"), "terms", _one_list(terms))
 
     blocks = local.drop("hashes", "words")
     blocks = blocks.groupBy("block").cogroup(numbered.select("block", "part", "terms").groupBy("block")).applyInArrow(renumber, blocks.schema)
