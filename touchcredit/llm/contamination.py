@@ -18,6 +18,8 @@ from touchcredit.llm.staging import Staging
 # ASCII characters that are no digit or letter separate words.
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOW = 13
+# Rows of two numbers each that may be broadcast.
+SMALL_TABLE = 1_000_000
 
 
 def cased_words(text: Column) -> Column:
@@ -97,20 +99,24 @@ def find_passages(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
             lambda s: F.struct(c["item"]["item"].alias("item"), (shift + s).alias("start"), c["span"].alias("span")))
         return F.flatten(F.transform(c["shifts"], at))
 
-    def beside(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-        left = left.withColumn("_own", F.xxhash64(text))
-        same = left[key].eqNullSafe(right["_key"]) & (left["_own"] == right["_hash"])
-        return left.join(right, same, how).drop("_own")
+    def same(own: DataFrame, found: DataFrame) -> Column:
+        return own["_own"].eqNullSafe(found["_key"]) & (own["_own_hash"] == found["_hash"])
 
-    hits = beside(docs.select(key, text), maybe, "inner").withColumn("_words", words_of(F.col(text)))
+    texts = docs.select(F.col(key).alias("_own"), F.xxhash64(text).alias("_own_hash"), F.col(text).alias("_text"))
+    keys = maybe.select("_key", "_hash")
+    if keys.count() <= SMALL_TABLE:  # then only the texts that may hold a passage are shuffled, if any
+        texts = texts.join(F.broadcast(keys), same(texts, keys), "left_semi")
+    hits = texts.join(maybe, same(texts, maybe)).withColumn("_words", words_of(F.col("_text")))
     hits = staging.keep(hits.select("_key", "_hash", "_words", "_found"), "compared")
     hits = hits.select("_key", "_hash", F.flatten(F.transform("_found", occurrences)).alias("hits"))
     hit = F.array_distinct(F.flatten(F.transform("hits", lambda h: F.sequence(h["start"], h["start"] + h["span"] - 1))))
     names = F.array_sort(F.array_distinct(F.transform("hits", lambda h: h["item"])))
     hits = staging.keep(hits.select("_key", "_hash", F.size(hit).alias("_hit"), names.alias("_names")), "hits")
     hits = hits.where("_hit > 0").dropDuplicates(["_key", "_hash"])
-    return beside(docs.drop("n_words", "n_hit", "item_ids"), hits, "left").withColumns({
-        "n_words": F.size(cased_words(F.col(text))).cast("long"),
+    # Words are counted before the join: a caller that doesn't want the texts leaves them behind.
+    counted = docs.drop("n_words", "n_hit", "item_ids").withColumns({
+        "_own": F.col(key), "_own_hash": F.xxhash64(text), "n_words": F.size(cased_words(F.col(text))).cast("long")})
+    return counted.join(hits, same(counted, hits), "left").withColumns({
         "n_hit": F.coalesce("_hit", F.lit(0)).cast("long"),
         "item_ids": F.coalesce("_names", F.array().cast("array<string>")),
-    }).drop("_key", "_hash", "_hit", "_names")
+    }).drop("_own", "_own_hash", "_key", "_hash", "_hit", "_names")
