@@ -40,6 +40,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.seed = seed  # what the table holds before its first published version
+        self._undone: set[int] = set()
 
     def _versions(self) -> list[tuple[int, bool]]:
         fs, jpath = _fs(self.spark, self.root)
@@ -55,9 +56,13 @@ class VersionedTable:
         return sorted(found)
 
     def current_version(self) -> int | None:
-        done = [v for v, ok in self._versions() if ok]
+        done = [v for v, ok in self._versions() if ok and v not in self._undone]
         return done[-1] if done else None
 
+    def go_back(self, version: int | None) -> None:
+        """Read this table as of ``version`` (None: as it was before any) until it is written again."""
+        self._undone = {v for v, _ in self._versions() if v > (version or 0)}
+
     def version_path(self, version: int) -> str:
         return f"{self.root}/{_PREFIX}{version:06d}"
 
