@@ -7,21 +7,32 @@ is written before the next one starts.  Run it with ``run(spark, tables_dir)``;
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchcredit.llm.contamination import find_passages
 from touchcredit.llm.piece_spans import encode_pieces
-from touchcredit.llm.queries import TOXIC_FROM, is_contaminated, labelled_texts, tokenizer_file
+from touchcredit.llm.queries import TOXIC_FROM, is_contaminated, learned_toxicity, tokenizer_file
 from touchcredit.llm.secret_scan import find_secrets, redact
 from touchcredit.llm.similar import link_similar
 from touchcredit.llm.staging import Staging
-from touchcredit.llm.toxicity import toxicity_score, train_toxicity
+from touchcredit.llm.toxicity import toxicity_score
+
+
+def _apart(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with all else in ``row``, where operators that add columns can't replace it."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+
+
+def _together(found: DataFrame, docs: DataFrame, **new: Column) -> DataFrame:
+    """The columns of ``docs`` again, ``new`` ones in place of those of that name."""
+    new = {"text": F.col("text")} | new
+    return found.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps documents whose toxicity score is below the limit."""
-    model = train_toxicity(labelled_texts(docs, spark.read.parquet(f"{tables_dir}/labels.parquet")))
+    model = learned_toxicity(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
     return docs.where(toxicity_score(F.col("text"), model) < TOXIC_FROM)
 
 
@@ -39,20 +50,24 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents of which benchmark passages make up a twentieth or more."""
-    found = find_passages(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return found.where(~is_contaminated()).select(docs.columns)
+    found = find_passages(_apart(docs), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return _together(found.where(~is_contaminated()), docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps every document and replaces the credentials in it."""
-    found = find_secrets(docs).withColumn("text", redact(F.col("text"), F.col("secrets")))
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    found = find_secrets(_apart(docs)).withColumn("text", redact(F.col("text"), F.col("secrets")))
+    return _together(found, docs, n_chars=F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Adds each document's token ids and the bytes of its text that they stand for."""
+    """Adds each document's token ids (``ids``) and the bytes of its text that they stand for (``starts``, ``ends``).
+
+    These replace columns of the same names.
+    """
+    docs = docs.drop("ids", "starts", "ends")
     pieces = encode_pieces(F.col("text"), tokenizer_file("piece_bpe_32k.model"))
-    return docs.withColumn("pieces", pieces).select(*docs.columns, "pieces.*")
+    return docs.select(F.struct("*").alias("row"), pieces.alias("pieces")).select("row.*", "pieces.*")
 
 
 STAGES = [

@@ -18,7 +18,7 @@ from touchcredit.llm.similar import link_similar
 from touchcredit.llm.staging import Staging
 from touchcredit.llm.term_matrix import row_totals, term_matrix
 from touchcredit.llm.token_codes import document_starts, read_token_shards, write_token_shards
-from touchcredit.llm.toxicity import toxicity_score, train_toxicity
+from touchcredit.llm.toxicity import ToxicityModel, toxicity_score, train_toxicity
 from touchcredit.llm.whitening import fit_whitening, of_usual_length, on_grid, whitened
 
 TOXIC_FROM = 0.3
@@ -39,16 +39,15 @@ def _held_out():
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts to learn toxicity from: all but the held-out quarter, with labels where there are any."""
-    return (docs.where(~_held_out()).select("doc_id", "text")
-            .join(labels.where(~_held_out()).select("doc_id", "toxic"), "doc_id", "left"))
+def learned_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model of toxicity from all texts and labels but those of the held-out quarter."""
+    return train_toxicity(docs.where(~_held_out()), labels.where(~_held_out()))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, from a model that never saw the held-out quarter."""
     docs = _table(spark, tables_dir, "documents")
-    model = train_toxicity(labelled_texts(docs, _table(spark, tables_dir, "labels")))
+    model = learned_toxicity(docs, _table(spark, tables_dir, "labels"))
     scored = docs.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 

@@ -109,12 +109,13 @@ def _describe(light: int, size: int, percent: int):
             for at in range(0, len(batch), 1000):
                 some = batch.slice(at, 1000)
                 counts, sets, keys, sketches = [], [], [], []
-                for data in some.column(1):
+                for doc, data in zip(some.column(0), some.column(1)):
                     own = shingle_set(data.as_py(), size)
                     name = int(mix(own + np.uint64(1)).sum())
-                    # A copy of a set that this task has described needs no keys.
-                    keys.append(signatures(own, light, percent).view(np.int64) if len(own) and name not in seen else own[:0].view(np.int64))
-                    seen.add(name)
+                    # A copy of a set that this task has described needs no keys, nor does a row without an id.
+                    keys.append(signatures(own, light, percent).view(np.int64) if len(own) and doc.is_valid and name not in seen else own[:0].view(np.int64))
+                    if doc.is_valid:
+                        seen.add(name)
                     counts.append(len(own))
                     sets.append(name - (1 << 64) if name >> 63 else name)
                     odd = np.bincount((own & np.uint64(64 * SKETCH - 1)).astype(np.int64), minlength=64 * SKETCH) & 1

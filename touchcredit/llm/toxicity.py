@@ -85,30 +85,41 @@ def fit_non_negative(toxic: list[np.ndarray], mixed: list[np.ndarray], prior: fl
     return ToxicityModel(float(bias), kept, w)
 
 
-def training_sample(texts: DataFrame, text: str, toxic: str, key: str, toxic_share: float, mixed_share: float) -> DataFrame:
+def _draw(texts: DataFrame, key: str, text: str, seed: int) -> Column:
+    """A number from 0 to 1 for each row: repeatable, and different for copies of a text."""
+    return F.pmod(F.xxhash64(texts[key], texts[text], F.lit(seed)), F.lit(1_000_000)) / 1e6
+
+
+def training_sample(texts: DataFrame, labels: DataFrame, text: str, toxic: str, key: str, toxic_share: float, mixed_share: float) -> DataFrame:
     """``data`` of the drawn rows, and whether they serve as ``confirmed`` toxic and as ``unlabelled`` text.
 
-    The draw goes by key and text: it is repeatable, and copies of a text are drawn one by one.
+    The draw is made on keys and hashes.  Only the texts of drawn rows are
+    fetched, by a broadcast of the draw, which the shares keep small.
     """
-    drawn = lambda seed, share: F.pmod(F.xxhash64(F.col(key), F.col(text), F.lit(seed)), F.lit(1_000_000)) / 1e6 < share
-    return texts.select(F.encode(F.col(text), "utf-8").alias("data"), ((F.col(toxic) == 1) & drawn(1, toxic_share)).alias("confirmed"),
-                        drawn(2, mixed_share).alias("unlabelled")).where("confirmed OR unlabelled")
+    place = F.xxhash64(texts[key], texts[text])
+    rows = texts.select(texts[key].alias("key"), place.alias("place"), _draw(texts, key, text, 1).alias("a"), _draw(texts, key, text, 2).alias("b"))
+    drawn = (rows.join(labels.select(F.col(key).alias("key"), F.col(toxic).alias("toxic")), "key", "left")
+             .select("place", F.expr("coalesce(toxic = 1, false)").alias("toxic"), "a", "b")
+             .select("place", (F.col("toxic") & (F.col("a") < toxic_share)).alias("confirmed"), (F.col("b") < mixed_share).alias("unlabelled"))
+             .where("confirmed OR unlabelled").groupBy("place").agg(F.bool_or("confirmed").alias("confirmed"), F.bool_or("unlabelled").alias("unlabelled")))
+    return (texts.select(place.alias("place"), F.encode(texts[text], "utf-8").alias("data"))
+            .join(F.broadcast(drawn), "place").select("data", "confirmed", "unlabelled"))
 
 
-def train_toxicity(texts: DataFrame, text: str = "text", toxic: str = "toxic", max_toxic: int = 3000,
+def train_toxicity(texts: DataFrame, labels: DataFrame, text: str = "text", toxic: str = "toxic", max_toxic: int = 3000,
                    max_mixed: int = 6000, key: str = "doc_id") -> ToxicityModel:
-    """Trains on ``texts``, where column ``toxic`` is 1 for confirmed toxic texts.
+    """Trains on ``texts`` and on ``labels`` for their keys, where column ``toxic`` is 1 for confirmed toxic texts.
 
     All rows serve as unlabelled text.  The prior is the share of 1 among the
     rows with a label.  Training reads about ``max_toxic`` and ``max_mixed``
     texts at most, drawn by a hash of ``key`` and text, in one task.
     """
-    counts = texts.agg(F.count_if(F.col(toxic) == 1).alias("toxic"), F.count(toxic).alias("labelled"),
-                       F.count(F.lit(1)).alias("n")).first()
+    counts = (texts.select(key).join(labels.select(key, toxic), key, "left")
+              .agg(F.count_if(F.col(toxic) == 1).alias("toxic"), F.count(toxic).alias("labelled"), F.count(F.lit(1)).alias("n")).first())
     if not counts["toxic"]:
         return ToxicityModel(float(np.log(1e-4)), np.zeros(0, np.int64), np.zeros(0))
     prior = counts["toxic"] / counts["labelled"]
-    picked = training_sample(texts, text, toxic, key, max_toxic / counts["toxic"], max_mixed / counts["n"])
+    picked = training_sample(texts, labels, text, toxic, key, max_toxic / counts["toxic"], max_mixed / counts["n"])
 
     def train(rows: pd.DataFrame) -> pd.DataFrame:
         features = [text_features(x) for x in rows["data"]]
@@ -116,7 +127,7 @@ def train_toxicity(texts: DataFrame, text: str = "text", toxic: str = "toxic", m
                                  [f for f, u in zip(features, rows["unlabelled"]) if u], prior)
         return pd.DataFrame({"feature": np.append(model.features, -1), "weight": np.append(model.weights, model.bias)})
 
-    found = (picked.na.fill(False, ["confirmed", "unlabelled"]).groupBy(F.lit(0).alias("model"))
+    found = (picked.groupBy(F.lit(0).alias("model"))
              .applyInPandas(train, "feature long, weight double").toPandas())
     own = found[found["feature"] >= 0]
     return ToxicityModel(float(found["weight"][found["feature"] < 0].iloc[0]), own["feature"].to_numpy(), own["weight"].to_numpy())
