@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-MAX_WORDS = 2_000_000
+MAX_WORDS = 400_000  # about 100 MB
 
 
 class WordMemo(dict):
