@@ -11,5 +11,6 @@ def fold_channel_name(name: Column | str) -> Column:
     """White space runs become one plain space, ends are trimmed, case is folded."""
     c = F.col(name) if isinstance(name, str) else name
     spaced = F.regexp_replace(c, _WHITE_SPACE, " ")
-    # Lower case keeps the sharp s and the final sigma; folded case has "ss" and the plain sigma.
-    return F.translate(F.replace(F.lower(F.trim(spaced)), F.lit("\u00df"), F.lit("ss")), "\u03c2", "\u03c3")
+    # Upper case spells out ligatures and joins letter variants; the dotless i is set aside, as it is a letter of its own.
+    upper = F.replace(F.upper(F.translate(F.trim(spaced), "\u0131", "\ue000")), F.lit("\u1e9e"), F.lit("SS"))
+    return F.translate(F.lower(upper), "\u03c2\ue000", "\u03c3\u0131")
