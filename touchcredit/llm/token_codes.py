@@ -18,6 +18,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -130,7 +131,8 @@ class ByteLevelEncoder:
         # Encoded as one text, then cut where each word's bytes end.
         text = (" " + " ".join(words)).replace(" \n", "\n")
         ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-        sizes = np.array([len(w.encode()) + (w[0] != "\n") for w in words])
+        sizes = np.fromiter(map(len, map(str.encode, words)), np.int64, len(words))
+        sizes += ~np.fromiter(map(str.startswith, words, repeat("\n")), bool, len(words))  # the space before
         cuts = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum(sizes)) + 1
         data = ids.tobytes()
         return [data[4 * a:4 * b] for a, b in zip([0, *cuts[:-1]], cuts)]

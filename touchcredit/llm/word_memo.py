@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-MAX_WORDS = 400_000  # about 100 MB
+MAX_WORDS = 400_000  # bounds the memory of a worker
 
 
 class WordMemo(dict):
