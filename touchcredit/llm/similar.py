@@ -13,7 +13,7 @@ by the smallest shingles of which similar sets must share one.  The boundary is
 where subsets begin to cost more than lists; sets just below it take both ways.
 
 A list names candidates, not pairs.  Each set is first compared with the
-smallest set of its lists, which joins large groups of near copies at once;
+set that most of its lists begin with, which joins large groups of near copies at once;
 afterwards only sets of one list that still belong to different groups are
 compared.  Every comparison is over the whole sets.
 """
@@ -21,14 +21,14 @@ compared.  Every comparison is over the whole sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 from math import ceil, comb, exp, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from touchcredit.llm.components import connected_components
 from touchcredit.llm.staging import Staging
@@ -38,7 +38,9 @@ SIZE = 4
 PERCENT = 85
 LIST_COST = 4  # rows that one row in a list is worth, as its set must still be compared
 SMALL_TABLE = 2_000_000
-SKETCH = 4
+SKETCH = 16  # numbers of 64 bits in the sketch of a set
+SHORT_SKETCH = 4
+STAR_ROUNDS = 2
 
 
 def shingle_set(data: bytes | None, size: int = SIZE) -> np.ndarray:
@@ -102,79 +104,110 @@ def signatures(own: np.ndarray, light: int, percent: int = PERCENT) -> np.ndarra
     return np.concatenate(keys) if keys else own[:0]
 
 
-def _describe(light: int, size: int, percent: int):
+def _name(own: np.ndarray) -> int:
+    """A signed 64-bit name of a set."""
+    return int(mix(own + np.uint64(1)).sum().view(np.int64))
+
+
+def _describe(size: int):
+    """Size, name and sketch of each document's set."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 some = batch.slice(at, 1000)
-                counts, sets, keys, sketches = [], [], [], []
-                for doc, data in zip(some.column(0), some.column(1)):
+                counts, names, sketches = [], [], []
+                for data in some.column(1):
                     own = shingle_set(data.as_py(), size)
-                    name = int(mix(own + np.uint64(1)).sum())
-                    # A copy of a set that this task has described needs no keys, nor does a row without an id.
-                    keys.append(signatures(own, light, percent).view(np.int64) if len(own) and doc.is_valid and name not in seen else own[:0].view(np.int64))
-                    if doc.is_valid:
-                        seen.add(name)
                     counts.append(len(own))
-                    sets.append(name - (1 << 64) if name >> 63 else name)
+                    names.append(_name(own))
                     odd = np.bincount((own & np.uint64(64 * SKETCH - 1)).astype(np.int64), minlength=64 * SKETCH) & 1
                     sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
-                ends = np.cumsum([0, *map(len, keys)])
                 yield pa.RecordBatch.from_arrays([
-                    some.column(0), pa.array(counts, pa.int64()), pa.array(sets, pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys), pa.int64())),
-                    pa.ListArray.from_arrays(pa.array(range(0, SKETCH * len(sets) + 1, SKETCH), pa.int32()), pa.array(np.concatenate(sketches))),
-                ], names=["doc", "n", "same", "keys", "sketch"])
+                    some.column(0), pa.array(counts, pa.int64()), pa.array(names, pa.int64()),
+                    pa.ListArray.from_arrays(pa.array(range(0, SKETCH * len(names) + 1, SKETCH), pa.int32()), pa.array(np.concatenate(sketches))),
+                ], names=["doc", "n", "same", "sketch"])
     return describe
 
 
-def _may_match(percent: int) -> Column:
+def _list_keys(light: int, size: int, percent: int):
+    """A row for each list that a set is in; once for all its copies in one task."""
+    def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                keys, names = [], []
+                for data in batch.column(0).slice(at, 1000):
+                    own = shingle_set(data.as_py(), size)
+                    name = _name(own)
+                    if len(own) and name not in seen:
+                        seen.add(name)
+                        keys.append(signatures(own, light, percent).view(np.int64))
+                        names.append(name)
+                if keys:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.repeat(np.array(names, np.int64), [*map(len, keys)]))],
+                                                     names=["key", "same"])
+    return list_keys
+
+
+def _may_match(percent: int, sketch: int = SKETCH) -> Column:
     """False where sizes or sketches rule out that sets ``a`` and ``b`` are similar.
 
     A sketch has the parity of the shingles in each of its bits, so two sets
     differ in at least as many shingles as their sketches in bits.
     """
-    bits = sum((F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(SKETCH)), F.lit(0))
+    bits = sum((F.bit_count(F.col(f"a_s{i}").bitwiseXOR(F.col(f"b_s{i}"))) for i in range(sketch)), F.lit(0))
     return ((F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent)
             & (bits * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)))
 
 
+def _folded(i: int) -> Column:
+    """Number ``i`` of a set's short sketch, which has the parity of the same shingles in fewer bits."""
+    return reduce(Column.bitwiseXOR, [F.col(f"s{k}") for k in range(i, SKETCH, SHORT_SKETCH)])
+
+
+def _side(sets: DataFrame, side: str) -> DataFrame:
+    """The sets on one side of a pair."""
+    return sets.select(F.col("same").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in sets.columns if c != "same"])
+
+
 class SetJoin:
-    """Finds the links between the documents of one table."""
+    """Finds the links between the documents of one table.
+
+    Copies of a text have one set, which is listed and compared once for all of them.
+    """
 
     def __init__(self, docs: DataFrame, key: str, text: str, size: int, percent: int):
         self.staging = Staging(docs.sparkSession, "similar")
         self.size, self.percent = size, percent
         self.docs = docs.select(F.col(key).cast("long").alias("doc"), F.encode(F.col(text), "utf-8").alias("data"))
-        light = light_boundary(percent)
-        schema = T.StructType([T.StructField("doc", T.LongType()), T.StructField("n", T.LongType()), T.StructField("same", T.LongType()),
-                               T.StructField("keys", T.ArrayType(T.LongType())), T.StructField("sketch", T.ArrayType(T.LongType()))])
-        self.sets = self.staging.keep(self.docs.mapInArrow(_describe(light, size, percent), schema), "sets")
+        self.rows = self.staging.keep(self.docs.mapInArrow(_describe(size), "doc long, n long, same long, sketch array<long>"), "rows")
+        own = self.rows.where("n > 0 AND doc IS NOT NULL")
+        # ``doc`` is the smallest document with the set.
+        self.sets = self.staging.keep(own.groupBy("same", "n", *[F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH)])
+                                      .agg(F.min("doc").alias("doc"), F.max("doc").alias("last")), "sets")
 
     def copies(self) -> DataFrame:
         """Links each document to the smallest one with the same set."""
-        own = self.sets.where("n > 0 AND doc IS NOT NULL").select("doc", "same")
-        first = self.staging.keep(own.groupBy("same").agg(F.min("doc").alias("a"), F.max("doc").alias("z")).where("a < z").select("same", "a"), "copies")
-        return own.join(first, "same").select("a", F.col("doc").alias("b")).where("a <> b")
+        several = self.sets.where("doc < last").select("same", F.col("doc").alias("a"))
+        return self.rows.where("n > 0").select("same", F.col("doc").alias("b")).join(several, "same").where("a <> b").select("a", "b")
 
     def lists(self) -> DataFrame:
-        """``key``, ``doc`` and ``first`` (smallest document of the list) for lists of several documents."""
-        from pyspark.sql import Window
-
-        rows = self.sets.where("doc IS NOT NULL").select(F.explode("keys").alias("key"), "doc")
-        by = Window.partitionBy("key").orderBy("doc")
-        rows = rows.select("key", "doc", F.first("doc").over(by.rowsBetween(Window.unboundedPreceding, 0)).alias("first"),
-                           F.lead("doc").over(by).alias("next"))
-        return self.staging.keep(rows.where("first <> doc OR next <> doc").select("key", "doc", "first"), "lists")
+        """``key``, ``same`` and ``first`` (smallest name in the list) for lists of several sets."""
+        rows = self.docs.where("doc IS NOT NULL").select("data").mapInArrow(_list_keys(light_boundary(self.percent), self.size, self.percent), "key long, same long")
+        by = Window.partitionBy("key").orderBy("same")
+        whole = by.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        rows = rows.select("key", "same", F.first("same").over(whole).alias("first"), F.last("same").over(whole).alias("last"), F.lag("same").over(by).alias("before"))
+        return self.staging.keep(rows.where("first < last AND (before IS NULL OR before < same)").select("key", "same", "first"), "lists")
+
+    def candidates(self, pairs: DataFrame) -> DataFrame:
+        """The pairs of sets (``a``, ``b``) that may be similar, with their smallest documents ``a_doc`` and ``b_doc``."""
+        pairs = pairs.join(_side(self.sets, "a"), "a").join(_side(self.sets, "b"), "b").where(_may_match(self.percent))
+        return self.staging.keep(pairs.select("a", "b", "a_doc", "b_doc").distinct(), "pairs")
 
     def similar(self, pairs: DataFrame) -> DataFrame:
-        """The pairs (``a``, ``b``) whose sets are similar."""
-        about = self.sets.select("doc", "n", "sketch")
-        side = lambda s: about.select(F.col("doc").alias(s), F.col("n").alias(f"{s}_n"), F.col("sketch").alias(f"{s}_sketch"))
-        pairs = pairs.join(side("a"), "a").join(side("b"), "b").where(_may_match(self.percent)).select("a", "b").distinct()
-        pairs = self.staging.keep(pairs, "pairs")
-        needed = self.staging.keep(pairs.select(F.col("a").alias("doc")).union(pairs.select(F.col("b").alias("doc"))).distinct(), "needed")
+        """Those of the candidates whose whole sets are similar."""
+        needed = pairs.select(F.col("a").alias("same"), F.col("a_doc").alias("doc")).union(pairs.select("b", "b_doc")).distinct()
+        needed = self.staging.keep(needed, "needed")
         n_needed = needed.count()
         if not n_needed:
             return pairs
@@ -183,8 +216,10 @@ class SetJoin:
         size, percent = self.size, self.percent
 
         @F.arrow_udf("binary")
-        def grams(data: pa.Array) -> pa.Array:
-            return pa.array([shingle_set(x.as_py(), size).tobytes() for x in data], pa.binary())
+        def grams(data: pa.Array, same: pa.Array) -> pa.Array:
+            """The set itself; null if the text is another one under the same id."""
+            found = (shingle_set(x.as_py(), size) for x in data)
+            return pa.array([own.tobytes() if _name(own) == name.as_py() else None for own, name in zip(found, same)], pa.binary())
 
         @F.arrow_udf("boolean")
         def near(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -195,30 +230,57 @@ class SetJoin:
                 out.append(100 * both >= percent * (len(x) + len(y) - both) > 0)
             return pa.array(out, pa.bool_())
 
-        sets = self.staging.keep(self.docs.join(needed, "doc").select("doc", grams("data").alias("grams")), "grams")
-        pairs = (pairs.join(sets.withColumnsRenamed({"doc": "a", "grams": "a_grams"}), "a")
-                 .join(sets.withColumnsRenamed({"doc": "b", "grams": "b_grams"}), "b"))
-        return pairs.where(near("a_grams", "b_grams")).select("a", "b")
+        sets = self.staging.keep(self.docs.join(needed, "doc").select("same", grams("data", "same").alias("grams")).where("grams IS NOT NULL"), "grams")
+        pairs = (pairs.join(sets.withColumnsRenamed({"same": "a", "grams": "a_grams"}), "a")
+                 .join(sets.withColumnsRenamed({"same": "b", "grams": "b_grams"}), "b"))
+        return self.staging.keep(pairs.where(near("a_grams", "b_grams")).select("a", "b", "a_doc", "b_doc").distinct(), "similar")
+
+    def groups(self, links: DataFrame) -> DataFrame:
+        """``node`` and ``component`` of the sets with links."""
+        return self.staging.keep(connected_components(links.select("a", "b"), self.staging), "groups")
+
+    def linking(self, pairs: DataFrame, links: DataFrame) -> DataFrame:
+        """``links`` and similar ones of the candidates, enough to join all sets that these join.
+
+        Near copies form many pairs.  So each set first meets only the smallest
+        of its partners, and pairs that this has brought together are dropped.
+        """
+        for _ in range(STAR_ROUNDS):
+            stars = pairs.groupBy("b").agg(F.min(F.struct("a", "a_doc", "b_doc")).alias("pair")).select("pair.a", "b", "pair.a_doc", "pair.b_doc")
+            stars = self.staging.keep(stars, "stars")
+            links = links.union(self.similar(stars))
+            groups = self.groups(links)
+            part = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_part"))
+            pairs = pairs.join(stars, ["a", "b"], "left_anti").join(part("a"), "a", "left").join(part("b"), "b", "left")
+            apart = F.coalesce("a_part", "a") != F.coalesce("b_part", "b")
+            pairs = self.staging.keep(pairs.where(apart).select("a", "b", "a_doc", "b_doc"), "apart")
+            if pairs.isEmpty():
+                return links
+        return links.union(self.similar(pairs))
 
     def components(self) -> DataFrame:
         """``node`` and ``component`` of all documents with links."""
         lists = self.lists()
-        stars = lists.where("first <> doc").groupBy("doc").agg(F.min("first").alias("a")).select("a", F.col("doc").alias("b"))
-        links = self.staging.keep(self.copies().union(self.similar(stars)).distinct(), "links")
-        groups = self.staging.keep(connected_components(links, self.staging), "groups")
-        rows = self.staging.keep(lists.select("key", "doc").join(groups, lists["doc"] == groups["node"], "left")
-                                 .select("key", "doc", F.coalesce("component", "doc").alias("part")), "parted")
+        # Of the smallest sets of its lists, each set first meets the one with which it shares most lists.
+        shared = lists.where("first <> same").groupBy("same", "first").agg(F.count(F.lit(1)).alias("n"))
+        stars = shared.groupBy("same").agg(F.max(F.struct("n", "first"))["first"].alias("a")).select("a", F.col("same").alias("b"))
+        links = self.similar(self.candidates(stars))
+        groups = self.groups(links)
+        rows = self.staging.keep(lists.select("key", "same").join(groups, lists["same"] == groups["node"], "left")
+                                 .select("key", "same", F.coalesce("component", "same").alias("part")), "parted")
         # In each list one group, the largest by count, meets the others but not itself.
         sizes = rows.groupBy("key", "part").agg(F.count(F.lit(1)).alias("n"))
         main = (sizes.groupBy("key").agg(F.max(F.struct("n", "part"))["part"].alias("main"), F.count(F.lit(1)).alias("parts"))
                 .where("parts > 1").select("key", "main"))
-        open_lists = self.staging.keep(rows.join(main, "key").join(self.sets.select("doc", "n", "sketch"), "doc"), "open")
-        side = lambda s: open_lists.select("key", F.col("doc").alias(s), *[F.col(c).alias(f"{s}_{c}") for c in ("part", "main", "n", "sketch")])
+        short = self.sets.select("same", "n", *[_folded(i).alias(f"s{i}") for i in range(SHORT_SKETCH)])
+        open_lists = self.staging.keep(rows.join(main, "key").join(short, "same"), "open")
+        side = lambda s: _side(open_lists, s)
         # The join itself weeds out pairs, so that a long list never becomes as many rows as it has pairs.
-        rest = (side("a").join(side("b").where("b_part <> b_main"), "key")
-                .where(_may_match(self.percent) & F.expr("a_part <> b_part AND (a_part = a_main OR a < b)")))
-        more = self.similar(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        return connected_components(links.union(more), self.staging)
+        rest = (side("a").join(side("b").where("b_part <> b_main").withColumnRenamed("b_key", "a_key"), "a_key")
+                .where(_may_match(self.percent, SHORT_SKETCH) & F.expr("a_part <> b_part AND (a_part = a_main OR a < b)")))
+        rest = self.candidates(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        links = self.linking(rest, links).select(F.col("a_doc").alias("a"), F.col("b_doc").alias("b"))
+        return connected_components(links.union(self.copies()), self.staging)
 
 
 def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = SIZE, percent: int = PERCENT) -> DataFrame:
@@ -230,5 +292,5 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     """
     join = SetJoin(docs, key, text, size, percent)
     found = join.staging.keep(join.components(), "components")
-    return (join.sets.join(found, join.sets["doc"] == found["node"], "left")
+    return (join.rows.join(found, join.rows["doc"] == found["node"], "left")
             .select(F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id")))
