@@ -41,6 +41,7 @@ SMALL_TABLE = 2_000_000
 SKETCH = 16  # numbers of 64 bits in the sketch of a set
 SHORT_SKETCH = 4
 STAR_ROUNDS = 2
+AT_ONCE = 200  # texts whose keys a worker holds
 
 
 def shingle_set(data: bytes | None, size: int = SIZE) -> np.ndarray:
@@ -113,8 +114,8 @@ def _describe(size: int):
     """Size, name and sketch of each document's set."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                some = batch.slice(at, 1000)
+            for at in range(0, len(batch), AT_ONCE):
+                some = batch.slice(at, AT_ONCE)
                 counts, names, sketches = [], [], []
                 for data in some.column(1):
                     own = shingle_set(data.as_py(), size)
@@ -134,9 +135,9 @@ def _list_keys(light: int, size: int, percent: int):
     def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            for at in range(0, len(batch), 1000):
+            for at in range(0, len(batch), AT_ONCE):
                 keys, names = [], []
-                for data in batch.column(0).slice(at, 1000):
+                for data in batch.column(0).slice(at, AT_ONCE):
                     own = shingle_set(data.as_py(), size)
                     name = _name(own)
                     if len(own) and name not in seen:

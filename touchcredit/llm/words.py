@@ -12,7 +12,7 @@ import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
-BLOCK = 1 << 20
+BLOCK = 1 << 17
 SPACES = b" \t\n\x0b\x0c\r"
 
 _SPACE = np.zeros(256, bool)
