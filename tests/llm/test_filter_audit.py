@@ -1,9 +1,12 @@
 from collections import Counter
 from itertools import permutations
+from pathlib import Path
 
 import brute
+import pyarrow.parquet as pq
 from touchcredit.llm import term_matrix as tm
 from touchcredit.llm.queries import document_filter_audit
+from touchcredit.session import shared_dir
 
 WORDS = " ".join(f"w{i}" for i in range(250))
 # Made-up texts that fail single filters, several or none.
@@ -63,3 +66,17 @@ def test_matrix_gives_the_words_back(spark, monkeypatch):
             cells = slice(b["starts"][k], b["starts"][k + 1])
             found[document["doc_id"]] = {words[t]: n for t, n in zip(b["terms"][cells], b["counts"][cells])}
     assert found == {i: Counter(brute.WORD.findall(t or "")) for i, t, _ in TEXTS}
+
+
+def test_blocks_are_written_and_read_one_by_one(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"  # a block ends with its batch
+    before = spark.conf.get(name)
+    spark.conf.set(name, 5)
+    try:
+        tm.term_matrix(spark.createDataFrame([(i, f"w{i} w") for i in range(20)], "doc_id long, text string").coalesce(1))
+    finally:
+        spark.conf.set(name, before)
+    newest = max(Path(shared_dir(spark)).glob("touchcredit/terms-*"), key=lambda p: p.stat().st_mtime)
+    files = [pq.ParquetFile(f).metadata for f in newest.glob("*-local/*.parquet")]
+    assert sum(f.num_rows for f in files) == 4
+    assert {f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)} == {1}

@@ -127,7 +127,7 @@ def term_matrix(texts: DataFrame, text: str = "text") -> TermMatrix:
     rows = texts.select(own, F.col(text).alias("text"))
     documents = T.StructField("documents", T.ArrayType(rows.schema["document"].dataType))
     counted = T.StructType.fromDDL("block long, starts array<int>, terms array<long>, counts array<int>, hashes array<long>, words array<string>")
-    local = staging.keep(rows.mapInArrow(_count_blocks, T.StructType([counted["block"], documents, *counted.fields[1:]])), "local")
+    local = staging.keep(rows.mapInArrow(_count_blocks, T.StructType([counted["block"], documents, *counted.fields[1:]])), "local", rows_at_once=1)
     parts = math.ceil((local.agg(F.sum(F.size("words"))).first()[0] or 1) / PART_WORDS)
     numbered = staging.keep(_dictionary_parts(local, parts), "numbered")
     sizes = dict(numbered.groupBy("part").agg(F.max(F.col("first") + F.size("new"))).collect())
