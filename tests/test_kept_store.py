@@ -8,6 +8,7 @@ import pytest
 from tables import LOADED, SHOP_COSTS, SHOP_ORDERS, SHOP_SESSIONS, cost, order, session, write_tables
 from touchcredit.jobs.core import refresh_channel_reporting
 from touchcredit.jobs.kept import incremental_report_refresh, scored_report_on_kept_store
+from touchcredit.plans import kept_store
 from touchcredit.plans.kept_store import KeptStore
 
 LATER = LOADED + dt.timedelta(days=1)
@@ -67,3 +68,10 @@ def test_refresh_follows_new_records_and_carries_on(spark, tmp_path):
                          credit=[tuple(r) for r in release.credit.collect()])
     assert rows(release.report) == rows(refresh_channel_reporting(spark, whole))
     assert incremental_report_refresh(spark, every, store_root=root).collect() == []  # nothing newer has come
+
+
+def test_both_steps_of_a_new_store_share_the_current_tables(spark, tmp_path, monkeypatch):
+    tables, seen, report = write_tables(spark, tmp_path / "t", SHOP_SESSIONS, SHOP_ORDERS, SHOP_COSTS), [], kept_store.channel_report
+    monkeypatch.setattr(kept_store, "channel_report", lambda sessions, *rest: seen.append(sessions.inputFiles()) or report(sessions, *rest))
+    scored_report_on_kept_store(spark, tables, str(tmp_path / "store"))
+    assert len(seen) == 2 and seen[0] and seen[0] == seen[1]

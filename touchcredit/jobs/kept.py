@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchcredit.plans.kept_store import KeptStore, advance_report, export_release
 from touchcredit.plans.refresh import refresh_report, start_report
 from touchcredit.plans.runs import InvalidAttribution
+from touchcredit.plans.staging import CurrentTables
 from touchcredit.session import apply_job_conf, new_workspace
 from touchcredit.sources.raw import RawTables
 
@@ -23,11 +24,11 @@ def scored_report_on_kept_store(spark: SparkSession, tables_dir: str, store_root
     raw = RawTables.read(spark, tables_dir, with_responses=True)
     store_root = store_root or new_workspace(spark, "store")
     report_dir = report_dir or f"{store_root}/exports"
-    store = KeptStore(spark, store_root)
+    store, current = KeptStore(spark, store_root), CurrentTables.staged(spark, raw, new_workspace(spark, "current"))
     if store.current() is None:
-        advance_report(spark, raw, store_root, report_dir)
+        advance_report(spark, raw, store_root, report_dir, current)
     try:
-        return advance_report(spark, raw, store_root, report_dir)
+        return advance_report(spark, raw, store_root, report_dir, current)
     except InvalidAttribution:
         return export_release(spark, store.current(), report_dir)
 

@@ -80,14 +80,15 @@ def export_release(spark: SparkSession, release: Release, folder: str) -> DataFr
     return report
 
 
-def advance_report(spark: SparkSession, raw: RawTables, store_root: str, report_dir: str) -> DataFrame:
+def advance_report(spark: SparkSession, raw: RawTables, store_root: str, report_dir: str, current: CurrentTables | None = None) -> DataFrame:
     """One step of a store: equal credit for every journey if it is new, else the credit of all recorded scoring runs.
 
     Successful runs are applied to the stored credit in the order they started,
     and failed ones skipped, so that another step with the same runs changes
-    nothing.  The report appears in ``report_dir`` and is returned.
+    nothing.  The report appears in ``report_dir`` and is returned.  Steps on
+    the same records can share their ``current`` tables.
     """
-    store, current = KeptStore(spark, store_root), CurrentTables.staged(spark, raw, new_workspace(spark, "current"))
+    store, current = KeptStore(spark, store_root), current or CurrentTables.staged(spark, raw, new_workspace(spark, "current"))
     last = store.current()
     if last is None:
         credit = as_stored(equal_credit(JourneyInputs.prepare(current.sessions, current.conversions)))
