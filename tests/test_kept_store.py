@@ -8,7 +8,7 @@ import pytest
 from tables import LOADED, SHOP_COSTS, SHOP_ORDERS, SHOP_SESSIONS, cost, order, session, write_tables
 from touchcredit.jobs.core import refresh_channel_reporting
 from touchcredit.jobs.kept import incremental_report_refresh, scored_report_on_kept_store
-from touchcredit.plans import kept_store
+from touchcredit.plans import kept_store, refresh
 from touchcredit.plans.kept_store import KeptStore
 
 LATER = LOADED + dt.timedelta(days=1)
@@ -75,3 +75,16 @@ def test_both_steps_of_a_new_store_share_the_current_tables(spark, tmp_path, mon
     monkeypatch.setattr(kept_store, "channel_report", lambda sessions, *rest: seen.append(sessions.inputFiles()) or report(sessions, *rest))
     scored_report_on_kept_store(spark, tables, str(tmp_path / "store"))
     assert len(seen) == 2 and seen[0] and seen[0] == seen[1]
+
+
+def test_refresh_picks_the_credit_of_changed_days_once(spark, tmp_path, monkeypatch):
+    late = [session("dan", "dan", "2026-04-12", "07:00:00", "Direct", loaded=LATER)]
+    tables, plans, report = write_tables(spark, tmp_path / "t", SHOP_SESSIONS + late, SHOP_ORDERS, SHOP_COSTS), [], refresh.channel_report
+
+    def watched(sessions, costs, credit, conversions):
+        plans.append(credit._jdf.queryExecution().toString())
+        return report(sessions, costs, credit, conversions)
+
+    monkeypatch.setattr(refresh, "channel_report", watched)
+    incremental_report_refresh(spark, tables, str(LOADED), str(tmp_path / "store"))
+    assert len(plans) == 2 and not any("Join" in plan for plan in plans)

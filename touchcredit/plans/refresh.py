@@ -111,7 +111,8 @@ def refresh_report(spark: SparkSession, raw: RawTables, store: KeptStore) -> Dat
     def patched(written: DataFrame) -> DataFrame:
         dated = current.sessions.withColumn("date", F.col("event_date"))
         own = dated.join(F.broadcast(days), _same_day(dated, days), "left_semi")
-        rows = channel_report(own, current.costs, written.join(own.select("session_id"), "session_id", "left_semi"), current.conversions)
+        credit = stage(spark, run_dir, "credit_of_days", lambda: written.join(own.select("session_id"), "session_id", "left_semi"))
+        rows = channel_report(own, current.costs, credit, current.conversions)
         return last.report.join(F.broadcast(days), _same_day(last.report, days), "left_anti").unionByName(rows)
 
     newest = [t.agg(F.max("loaded_at")).first()[0] for t in (raw.session_sources, raw.conversions, raw.session_costs)]
