@@ -12,6 +12,10 @@ Sets with more empty parts than that, which chance makes rare, are also listed
 by the smallest shingles of which similar sets must share one.  The boundary is
 where subsets begin to cost more than lists; sets just below it take both ways.
 
+A passage that many texts quote fills long lists.  Similar heavy sets share several
+lists, though, so each set leaves as many of its longest lists as it can spare: the
+shortest list that two similar sets share keeps both.  Sets left in no list have no partner.
+
 A list names candidates, not pairs.  Each set is first compared with the
 set that most of its lists begin with, which joins large groups of near copies at once;
 afterwards only sets of one list that still belong to different groups are
@@ -40,6 +44,7 @@ LIST_COST = 4  # rows that one row in a list is worth, as its set must still be
 SMALL_TABLE = 2_000_000
 SKETCH = 16  # numbers of 64 bits in the sketch of a set
 SHORT_SKETCH = 4
+LONG_LIST = 64  # sets in a list whose pairs are too many to be weeded out by short sketches
 STAR_ROUNDS = 2
 AT_ONCE = 200  # texts whose keys a worker holds
 
@@ -84,12 +89,22 @@ def light_boundary(percent: int = PERCENT) -> int:
 
 def signatures(own: np.ndarray, light: int, percent: int = PERCENT) -> np.ndarray:
     """Keys of a set; any two similar sets have one in common."""
-    n, keys = len(own), []
+    return spare_signatures(own, light, percent)[0]
+
+
+def spare_signatures(own: np.ndarray, light: int, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a set, and for each key a number k.
+
+    Of its keys with the same k, a set can do without the k that most sets
+    have: it still has a key in common with any similar set that does the same.
+    """
+    n, keys, spare = len(own), [], []
     values = mix(own)
     if n <= light:
         for c in shared_sizes(n, percent):
             left = np.array([values[list(out)].sum() for out in combinations(range(n), n - c)], np.uint64)
             keys.append(mix(values.sum() - left + np.uint64(c)))
+            spare.append(0)
     bounds = size_class(n)
     classes = [bounds] if n * 100 >= percent * (light + 1) else []
     if n * 100 // percent > max(bounds[1], light):
@@ -99,10 +114,13 @@ def signatures(own: np.ndarray, light: int, percent: int = PERCENT) -> np.ndarra
         part = ((own >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
         tag = np.uint64(high << 32)
+        empty = parts - len(first)
         keys.append(mix(np.add.reduceat(values, first) + mix(part[first] + tag)))
-        if parts - len(first) >= agree:
+        spare.append(max(0, agree - empty - 1))  # at least agree - empty parts of both sets hold the same shingles
+        if empty >= agree:
             keys.append(mix(values[:n - -(-n * percent // 100) + 1] + tag))
-    return np.concatenate(keys) if keys else own[:0]
+            spare.append(0)
+    return (np.concatenate(keys), np.repeat(np.array(spare, np.int32), [*map(len, keys)])) if keys else (own[:0], np.zeros(0, np.int32))
 
 
 def _name(own: np.ndarray) -> int:
@@ -136,27 +154,29 @@ def _list_keys(light: int, size: int, percent: int):
         seen: set[int] = set()
         for batch in batches:
             for at in range(0, len(batch), AT_ONCE):
-                keys, names = [], []
+                keys, spare, names = [], [], []
                 for data in batch.column(0).slice(at, AT_ONCE):
                     own = shingle_set(data.as_py(), size)
                     name = _name(own)
                     if len(own) and name not in seen:
                         seen.add(name)
-                        keys.append(signatures(own, light, percent).view(np.int64))
+                        found = spare_signatures(own, light, percent)
+                        keys.append(found[0].view(np.int64))
+                        spare.append(found[1])
                         names.append(name)
                 if keys:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.repeat(np.array(names, np.int64), [*map(len, keys)]))],
-                                                     names=["key", "same"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.repeat(np.array(names, np.int64), [*map(len, keys)])),
+                                                      pa.array(np.concatenate(spare))], names=["key", "same", "spare"])
     return list_keys
 
 
-def _may_match(percent: int, sketch: int = SKETCH) -> Column:
+def _may_match(percent: int) -> Column:
     """False where sizes or sketches rule out that sets ``a`` and ``b`` are similar.
 
     A sketch has the parity of the shingles in each of its bits, so two sets
     differ in at least as many shingles as their sketches in bits.
     """
-    bits = sum((F.bit_count(F.col(f"a_s{i}").bitwiseXOR(F.col(f"b_s{i}"))) for i in range(sketch)), F.lit(0))
+    bits = sum((F.bit_count(F.col(f"a_s{i}").bitwiseXOR(F.col(f"b_s{i}"))) for i in range(SKETCH)), F.lit(0))
     return ((F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent)
             & (bits * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)))
 
@@ -166,6 +186,11 @@ def _folded(i: int) -> Column:
     return reduce(Column.bitwiseXOR, [F.col(f"s{k}") for k in range(i, SKETCH, SHORT_SKETCH)])
 
 
+def _sketch_for(long: Column) -> list[Column]:
+    """The whole sketch where ``long``, else the short one and zeros."""
+    return [F.when(long, F.col(f"s{i}")).otherwise(_folded(i) if i < SHORT_SKETCH else F.lit(0)).alias(f"s{i}") for i in range(SKETCH)]
+
+
 def _side(sets: DataFrame, side: str) -> DataFrame:
     """The sets on one side of a pair."""
     return sets.select(F.col("same").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in sets.columns if c != "same"])
@@ -194,11 +219,16 @@ class SetJoin:
 
     def lists(self) -> DataFrame:
         """``key``, ``same`` and ``first`` (smallest name in the list) for lists of several sets."""
-        rows = self.docs.where("doc IS NOT NULL").select("data").mapInArrow(_list_keys(light_boundary(self.percent), self.size, self.percent), "key long, same long")
+        rows = self.docs.where("doc IS NOT NULL").select("data").mapInArrow(_list_keys(light_boundary(self.percent), self.size, self.percent),
+                                                                           "key long, same long, spare int")
         by = Window.partitionBy("key").orderBy("same")
         whole = by.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        rows = rows.select("key", "same", F.first("same").over(whole).alias("first"), F.last("same").over(whole).alias("last"), F.lag("same").over(by).alias("before"))
-        return self.staging.keep(rows.where("first < last AND (before IS NULL OR before < same)").select("key", "same", "first"), "lists")
+        ends = [F.first("same").over(whole).alias("first"), F.last("same").over(whole).alias("last")]
+        rows = rows.select("*", *ends, F.count(F.lit(1)).over(whole).alias("length"), F.lag("same").over(by).alias("before"))
+        rows = rows.where("first < last AND (before IS NULL OR before < same)").select("key", "same", "spare", "length")
+        longest = Window.partitionBy("same", "spare").orderBy(F.desc("length"), "key")
+        rows = rows.withColumn("place", F.row_number().over(longest)).where("place > spare").select("key", "same")
+        return self.staging.keep(rows.select("*", *ends).where("first < last").select("key", "same", "first"), "lists")
 
     def candidates(self, pairs: DataFrame) -> DataFrame:
         """The pairs of sets (``a``, ``b``) that may be similar, with their smallest documents ``a_doc`` and ``b_doc``."""
@@ -216,11 +246,15 @@ class SetJoin:
             needed = F.broadcast(needed)
         size, percent = self.size, self.percent
 
-        @F.arrow_udf("binary")
-        def grams(data: pa.Array, same: pa.Array) -> pa.Array:
-            """The set itself; null if the text is another one under the same id."""
-            found = (shingle_set(x.as_py(), size) for x in data)
-            return pa.array([own.tobytes() if _name(own) == name.as_py() else None for own, name in zip(found, same)], pa.binary())
+        def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """The sets themselves, without those of other texts under the same id."""
+            for batch in batches:
+                for at in range(0, len(batch), AT_ONCE):
+                    some = batch.slice(at, AT_ONCE)
+                    found = [(name.as_py(), shingle_set(data.as_py(), size)) for name, data in zip(some.column(0), some.column(1))]
+                    found = [(name, own.tobytes()) for name, own in found if _name(own) == name]
+                    yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.binary())],
+                                                     names=["same", "grams"])
 
         @F.arrow_udf("boolean")
         def near(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -231,7 +265,7 @@ class SetJoin:
                 out.append(100 * both >= percent * (len(x) + len(y) - both) > 0)
             return pa.array(out, pa.bool_())
 
-        sets = self.staging.keep(self.docs.join(needed, "doc").select("same", grams("data", "same").alias("grams")).where("grams IS NOT NULL"), "grams")
+        sets = self.staging.keep(self.docs.join(needed, "doc").select("same", "data").mapInArrow(grams, "same long, grams binary"), "grams")
         pairs = (pairs.join(sets.withColumnsRenamed({"same": "a", "grams": "a_grams"}), "a")
                  .join(sets.withColumnsRenamed({"same": "b", "grams": "b_grams"}), "b"))
         return self.staging.keep(pairs.where(near("a_grams", "b_grams")).select("a", "b", "a_doc", "b_doc").distinct(), "similar")
@@ -271,14 +305,14 @@ class SetJoin:
                                  .select("key", "same", F.coalesce("component", "same").alias("part")), "parted")
         # In each list one group, the largest by count, meets the others but not itself.
         sizes = rows.groupBy("key", "part").agg(F.count(F.lit(1)).alias("n"))
-        main = (sizes.groupBy("key").agg(F.max(F.struct("n", "part"))["part"].alias("main"), F.count(F.lit(1)).alias("parts"))
-                .where("parts > 1").select("key", "main"))
-        short = self.sets.select("same", "n", *[_folded(i).alias(f"s{i}") for i in range(SHORT_SKETCH)])
-        open_lists = self.staging.keep(rows.join(main, "key").join(short, "same"), "open")
+        main = (sizes.groupBy("key").agg(F.max(F.struct("n", "part"))["part"].alias("main"), F.count(F.lit(1)).alias("parts"), F.sum("n").alias("length"))
+                .where("parts > 1").select("key", "main", (F.col("length") > LONG_LIST).alias("long")))
+        open_lists = rows.join(main, "key").join(self.sets, "same").select("key", "same", "part", "main", "n", *_sketch_for(F.col("long")))
+        open_lists = self.staging.keep(open_lists, "open")
         side = lambda s: _side(open_lists, s)
         # The join itself weeds out pairs, so that a long list never becomes as many rows as it has pairs.
         rest = (side("a").join(side("b").where("b_part <> b_main").withColumnRenamed("b_key", "a_key"), "a_key")
-                .where(_may_match(self.percent, SHORT_SKETCH) & F.expr("a_part <> b_part AND (a_part = a_main OR a < b)")))
+                .where(_may_match(self.percent) & F.expr("a_part <> b_part AND (a_part = a_main OR a < b)")))
         rest = self.candidates(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         links = self.linking(rest, links).select(F.col("a_doc").alias("a"), F.col("b_doc").alias("b"))
         return connected_components(links.union(self.copies()), self.staging)
