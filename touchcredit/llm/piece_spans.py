@@ -204,6 +204,9 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
         library = _encoder(model).library
-        return pa.array([None if x is None else library.decode(x) for x in column.to_pylist()], pa.string())
+        texts: list[str | None] = []
+        for at in range(0, len(column), 256):  # ids take ten times the memory as Python numbers
+            texts += [None if x is None else library.decode(x) for x in column.slice(at, 256).to_pylist()]
+        return pa.array(texts, pa.string())
 
     return decode(ids)
