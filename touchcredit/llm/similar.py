@@ -16,8 +16,10 @@ A passage that many texts quote fills long lists.  Similar heavy sets share seve
 lists, though, so each set leaves as many of its longest lists as it can spare: the
 shortest list that two similar sets share keeps both.  Sets left in no list have no partner.
 
-A list names candidates, not pairs.  Each set is first compared with the
-set that most of its lists begin with, which joins large groups of near copies at once;
+A list names candidates, not pairs, and lists with the same sets count as one.
+Each list has a hub, its set with the most in common with others: of the near
+copies of a text that is the text itself.  Each set is first compared with the
+hub of most of its lists, which joins large groups of near copies at once;
 afterwards only sets of one list that still belong to different groups are
 compared.  Every comparison is over the whole sets.
 """
@@ -25,7 +27,6 @@ compared.  Every comparison is over the whole sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import combinations
 from math import ceil, comb, exp, sqrt
 
@@ -43,8 +44,6 @@ PERCENT = 85
 LIST_COST = 4  # rows that one row in a list is worth, as its set must still be compared
 SMALL_TABLE = 2_000_000
 SKETCH = 16  # numbers of 64 bits in the sketch of a set
-SHORT_SKETCH = 4
-LONG_LIST = 64  # sets in a list whose pairs are too many to be weeded out by short sketches
 STAR_ROUNDS = 2
 AT_ONCE = 200  # texts whose keys a worker holds
 
@@ -181,16 +180,6 @@ def _may_match(percent: int) -> Column:
             & (bits * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)))
 
 
-def _folded(i: int) -> Column:
-    """Number ``i`` of a set's short sketch, which has the parity of the same shingles in fewer bits."""
-    return reduce(Column.bitwiseXOR, [F.col(f"s{k}") for k in range(i, SKETCH, SHORT_SKETCH)])
-
-
-def _sketch_for(long: Column) -> list[Column]:
-    """The whole sketch where ``long``, else the short one and zeros."""
-    return [F.when(long, F.col(f"s{i}")).otherwise(_folded(i) if i < SHORT_SKETCH else F.lit(0)).alias(f"s{i}") for i in range(SKETCH)]
-
-
 def _side(sets: DataFrame, side: str) -> DataFrame:
     """The sets on one side of a pair."""
     return sets.select(F.col("same").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in sets.columns if c != "same"])
@@ -218,17 +207,21 @@ class SetJoin:
         return self.rows.where("n > 0").select("same", F.col("doc").alias("b")).join(several, "same").where("a <> b").select("a", "b")
 
     def lists(self) -> DataFrame:
-        """``key``, ``same`` and ``first`` (smallest name in the list) for lists of several sets."""
+        """``key``, ``same``, ``hub`` and ``times`` (how often it was found) for each list of several sets."""
         rows = self.docs.where("doc IS NOT NULL").select("data").mapInArrow(_list_keys(light_boundary(self.percent), self.size, self.percent),
                                                                            "key long, same long, spare int")
         by = Window.partitionBy("key").orderBy("same")
         whole = by.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        ends = [F.first("same").over(whole).alias("first"), F.last("same").over(whole).alias("last")]
-        rows = rows.select("*", *ends, F.count(F.lit(1)).over(whole).alias("length"), F.lag("same").over(by).alias("before"))
+        rows = rows.select("*", F.first("same").over(whole).alias("first"), F.last("same").over(whole).alias("last"),
+                           F.count(F.lit(1)).over(whole).alias("length"), F.lag("same").over(by).alias("before"))
         rows = rows.where("first < last AND (before IS NULL OR before < same)").select("key", "same", "spare", "length")
         longest = Window.partitionBy("same", "spare").orderBy(F.desc("length"), "key")
-        rows = rows.withColumn("place", F.row_number().over(longest)).where("place > spare").select("key", "same")
-        return self.staging.keep(rows.select("*", *ends).where("first < last").select("key", "same", "first"), "lists")
+        rows = rows.withColumn("common", F.sum("length").over(Window.partitionBy("same"))).withColumn("place", F.row_number().over(longest))
+        members = Window.partitionBy("key")
+        rows = rows.where("place > spare").select(
+            "same", F.bit_xor(F.xxhash64("same")).over(members).alias("key"), F.count(F.lit(1)).over(members).alias("length"),
+            F.max(F.struct("common", "same")).over(members)["same"].alias("hub"))
+        return self.staging.keep(rows.where("length > 1").groupBy("key", "same", "hub").agg(F.count(F.lit(1)).alias("times")), "lists")
 
     def candidates(self, pairs: DataFrame) -> DataFrame:
         """The pairs of sets (``a``, ``b``) that may be similar, with their smallest documents ``a_doc`` and ``b_doc``."""
@@ -296,18 +289,18 @@ class SetJoin:
     def components(self) -> DataFrame:
         """``node`` and ``component`` of all documents with links."""
         lists = self.lists()
-        # Of the smallest sets of its lists, each set first meets the one with which it shares most lists.
-        shared = lists.where("first <> same").groupBy("same", "first").agg(F.count(F.lit(1)).alias("n"))
-        stars = shared.groupBy("same").agg(F.max(F.struct("n", "first"))["first"].alias("a")).select("a", F.col("same").alias("b"))
+        # Of the hubs of its lists, each set first meets the one with which it shares most lists.
+        shared = lists.where("hub <> same").groupBy("same", "hub").agg(F.sum("times").alias("n"))
+        stars = shared.groupBy("same").agg(F.max(F.struct("n", "hub"))["hub"].alias("a")).select("a", F.col("same").alias("b"))
         links = self.similar(self.candidates(stars))
         groups = self.groups(links)
         rows = self.staging.keep(lists.select("key", "same").join(groups, lists["same"] == groups["node"], "left")
                                  .select("key", "same", F.coalesce("component", "same").alias("part")), "parted")
         # In each list one group, the largest by count, meets the others but not itself.
         sizes = rows.groupBy("key", "part").agg(F.count(F.lit(1)).alias("n"))
-        main = (sizes.groupBy("key").agg(F.max(F.struct("n", "part"))["part"].alias("main"), F.count(F.lit(1)).alias("parts"), F.sum("n").alias("length"))
-                .where("parts > 1").select("key", "main", (F.col("length") > LONG_LIST).alias("long")))
-        open_lists = rows.join(main, "key").join(self.sets, "same").select("key", "same", "part", "main", "n", *_sketch_for(F.col("long")))
+        main = (sizes.groupBy("key").agg(F.max(F.struct("n", "part"))["part"].alias("main"), F.count(F.lit(1)).alias("parts"))
+                .where("parts > 1").select("key", "main"))
+        open_lists = rows.join(main, "key").join(self.sets, "same").select("key", "same", "part", "main", "n", *[f"s{i}" for i in range(SKETCH)])
         open_lists = self.staging.keep(open_lists, "open")
         side = lambda s: _side(open_lists, s)
         # The join itself weeds out pairs, so that a long list never becomes as many rows as it has pairs.
