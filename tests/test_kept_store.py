@@ -88,3 +88,34 @@ def test_refresh_picks_the_credit_of_changed_days_once(spark, tmp_path, monkeypa
     monkeypatch.setattr(refresh, "channel_report", watched)
     incremental_report_refresh(spark, tables, str(LOADED), str(tmp_path / "store"))
     assert len(plans) == 2 and not any("Join" in plan for plan in plans)
+
+
+def test_refresh_builds_its_reports_without_joins(spark, tmp_path, monkeypatch):
+    late = [session("dan", "dan", "2026-04-12", "07:00:00", "Direct", loaded=LATER)]
+    tables, plans, report = write_tables(spark, tmp_path / "t", SHOP_SESSIONS + late, SHOP_ORDERS, SHOP_COSTS), [], refresh.channel_report
+
+    def watched(*tables):
+        found = report(*tables)
+        plans.append(found._jdf.queryExecution().toString())
+        return found
+
+    monkeypatch.setattr(refresh, "channel_report", watched)
+    incremental_report_refresh(spark, tables, str(LOADED), str(tmp_path / "store"))
+    assert len(plans) == 2 and not any("Join" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("plain_store", [False, True])
+def test_credit_follows_a_session_to_its_new_channel(spark, tmp_path, plain_store):
+    root, before = str(tmp_path / "store"), write_tables(spark, tmp_path / "before", SHOP_SESSIONS, SHOP_ORDERS, SHOP_COSTS)
+    incremental_report_refresh(spark, before, str(LOADED), root)
+    if plain_store:  # credit without channel, day and revenue
+        store = KeptStore(spark, root)
+        last = store.current()
+        store.release(last.credit, lambda _: last.report, last.loaded_until)
+    renamed = [(*SHOP_SESSIONS[0][:4], "Letters", *SHOP_SESSIONS[0][5:-1], LATER)]
+    after = write_tables(spark, tmp_path / "after", SHOP_SESSIONS + renamed, SHOP_ORDERS, SHOP_COSTS + [cost("ben-prices", 9.0, loaded=LATER)])
+    incremental_report_refresh(spark, after, store_root=root)
+    release = KeptStore(spark, root).current()
+    whole = write_tables(spark, tmp_path / "whole", SHOP_SESSIONS + renamed, SHOP_ORDERS, SHOP_COSTS + [cost("ben-prices", 9.0, loaded=LATER)],
+                         credit=[tuple(r) for r in release.credit.collect()])
+    assert rows(release.report) == rows(refresh_channel_reporting(spark, whole))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchcredit.plans.kept_store import KeptStore, advance_report, export_release
-from touchcredit.plans.refresh import refresh_report, start_report
+from touchcredit.plans.refresh import refresh_report
 from touchcredit.plans.runs import InvalidAttribution
 from touchcredit.plans.staging import CurrentTables
 from touchcredit.session import apply_job_conf, new_workspace
+from touchcredit.sources import schemas
 from touchcredit.sources.raw import RawTables
 
 
@@ -42,7 +43,5 @@ def incremental_report_refresh(spark: SparkSession, tables_dir: str, since: str
     """
     apply_job_conf(spark)
     raw = RawTables.read(spark, tables_dir)
-    store = KeptStore(spark, store_root or new_workspace(spark, "store"))
-    if store.current() is None:
-        start_report(spark, raw, store, spark.sql("SELECT CAST(:since AS TIMESTAMP)", args={"since": since}).first()[0])
-    return refresh_report(spark, raw, store)
+    store = KeptStore(spark, store_root or new_workspace(spark, "store"), schemas.PLACED_ATTRIBUTION)
+    return refresh_report(spark, raw, store, spark.sql("SELECT CAST(:since AS TIMESTAMP)", args={"since": since}).first()[0])

@@ -43,10 +43,10 @@ class Release:
 
 
 class KeptStore:
-    """Releases of credit and report below the folder ``root``."""
+    """Releases of credit and report below the folder ``root``; credit is read with the columns of ``credit_schema``."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.credit = VersionedTable(spark, f"{root}/credit", schemas.ATTRIBUTION)
+    def __init__(self, spark: SparkSession, root: str, credit_schema: T.StructType = schemas.ATTRIBUTION):
+        self.credit = VersionedTable(spark, f"{root}/credit", credit_schema)
         self.report = VersionedTable(spark, f"{root}/report")
         self.releases = VersionedTable(spark, f"{root}/releases", RELEASE)
         self.spark = spark
