@@ -17,6 +17,7 @@ from touchcredit.llm.secret_scan import find_secrets, redact
 from touchcredit.llm.similar import link_similar
 from touchcredit.llm.staging import Staging
 from touchcredit.llm.toxicity import toxicity_score
+from touchcredit.session import bound_text_batches
 
 
 def _apart(docs: DataFrame) -> DataFrame:
@@ -32,6 +33,7 @@ def _together(found: DataFrame, docs: DataFrame, **new: Column) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps documents whose toxicity score is below the limit."""
+    bound_text_batches(spark)
     model = learned_toxicity(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
     return docs.where(toxicity_score(F.col("text"), model) < TOXIC_FROM)
 
