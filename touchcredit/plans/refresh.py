@@ -147,7 +147,8 @@ def refresh_report(spark: SparkSession, raw: RawTables, store: KeptStore, since)
     orders = stage(spark, run_dir, "orders", records.changed_orders)
 
     buyers = records.conversions.join(orders, "conv_id", "left_semi")
-    visits = records.sessions.join(buyers.select("user_id").distinct(), "user_id", "left_semi")
+    visits = stage(spark, run_dir, "visits", lambda: records.sessions.select("session_id", *SESSION).join(
+        buyers.select("user_id").distinct(), "user_id", "left_semi"))
     new_rows = stage(spark, run_dir, "new_credit", lambda: _placed_credit(visits, buyers))
     kept = _kept_credit(last.credit, records)
     credit = kept.join(orders, "conv_id", "left_anti").unionByName(new_rows)
